@@ -159,7 +159,8 @@ def run_metrics(acc: DataFrame, report: DataFrame, averages: DataFrame,
             F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
             F.struct(F.lit("test_size").alias("metric"),
                      F.col("n").cast("double").alias("value")))).alias("kv"))
-    per_model = per_model.select("run", "kv.metric", F.col("kv.value").cast("double"))
+    per_model = per_model.select("run", F.col("kv.metric").alias("metric"),
+                                 F.col("kv.value").cast("double").alias("value"))
     evaluation = acc.select(F.lit("model_evaluation").alias("run"),
                             F.concat("model", F.lit("_accuracy")).alias("metric"),
                             F.col("accuracy").cast("double").alias("value"))

@@ -78,7 +78,7 @@ def select_first(df: DataFrame, quotas: Mapping[int, int], *, label: str = "labe
     edge = tagged.where(F.col("_smp_state") == "edge").withColumn(
         flag, F.col("_smp_before") + F.row_number().over(in_bucket) <= F.col("_smp_quota"))
     out = whole.unionByName(edge)
-    return out.drop(_H, _B, "_smp_before", "_smp_quota", "_smp_state")
+    return out.select(*df.columns, flag)
 
 
 def undersample(df: DataFrame, *, label: str = "label", key: str = "window_id",
@@ -148,7 +148,7 @@ def approx_undersample(df: DataFrame, *, label: str = "label", key: str = "windo
         [(int(c), m / n) for c, n in counts.items()], f"`{label}` int, _smp_rate double")
     draw = seeded_uniform("approx_undersample", seed, key)
     kept = labelled.join(F.broadcast(rates), label).where(draw < F.col("_smp_rate"))
-    return kept.drop("_smp_rate")
+    return kept.select(*labelled.columns)
 
 
 def approx_stratified_split(df: DataFrame, *, key: str = "window_id",
