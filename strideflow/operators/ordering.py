@@ -51,6 +51,7 @@ def with_ordinal(df: DataFrame, major: str | Sequence[str], minor: str, *,
     """
     parts = list(partition_by)
     majors = [major] if isinstance(major, str) else list(major)
+    majors = [m for m in majors if m not in parts]
     block_keys = [*parts, *majors, _BLOCK]
     keyed = df.withColumn(_BLOCK, block_of(minor, block_size)).repartition(*majors, _BLOCK)
     if distinct:
