@@ -41,8 +41,19 @@ def _decoder(labels: Sequence[int], prediction: str) -> SQLTransformer:
         f"AS {prediction} FROM __THIS__"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core, so fits use them all.
+
+    Large inputs already have more partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _indexed(train: DataFrame, labels: Sequence[int], label: str) -> DataFrame:
-    return train.withColumn(_INDEX, label_index(labels, label))
+    return spread(train).withColumn(_INDEX, label_index(labels, label))
 
 
 def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
@@ -54,7 +65,8 @@ def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
     forest = RandomForestClassifier(
         featuresCol=_FEATURES, labelCol=_INDEX, predictionCol=_PRED_INDEX,
         rawPredictionCol="_raw", probabilityCol="_probability", numTrees=trees,
-        maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy=per_split, seed=seed)
+        maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy=per_split, seed=seed,
+        maxMemoryInMB=1024, cacheNodeIds=True)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(channels), outputCol=_FEATURES),
                             forest, _decoder(labels, prediction)])
     return pipe.fit(_indexed(train, labels, label))
@@ -81,7 +93,7 @@ def fit_linear_svm(train: DataFrame, *, channels: Sequence[str] = CHANNELS,
                    calibrate: bool = False, probability: str = "") -> PipelineModel:
     svm = OneVsOneSVM(featureCols=list(channels), labelCol=label, predictionCol=prediction,
                       C=C, calibrate=calibrate, probabilityCol=probability)
-    return Pipeline(stages=[svm]).fit(train)
+    return Pipeline(stages=[svm]).fit(spread(train))
 
 
 def fit_named(name: str, train: DataFrame, labels: Sequence[int], *,
