@@ -2,8 +2,8 @@
 
 Spark ML numbers classes 0..k-1, so each model is a ``PipelineModel`` that
 indexes against the sorted class list at fit time and decodes its output back
-to the original codes (``1, 6, 7`` stay ``1, 6, 7``). Settings follow the
-parameters of the original job rather than Spark's defaults:
+to the label codes (``1, 6, 7`` stay ``1, 6, 7``). Settings are the
+activity-recognition parameters rather than Spark's defaults:
 
 * random forest: 100 trees, seed 42, depth 30 (Spark's maximum, standing in
   for unlimited), floor(sqrt(d)) candidate features per split;
@@ -97,19 +97,27 @@ def fit_linear_svm(train: DataFrame, *, channels: Sequence[str] = CHANNELS,
 
 
 def fit_named(name: str, train: DataFrame, labels: Sequence[int], *,
-              channels: Sequence[str] = CHANNELS, n_rows: int | None = None) -> PipelineModel:
-    """Fit one of the listed models by name."""
+              channels: Sequence[str] = CHANNELS, n_rows: int | None = None,
+              settings: dict | None = None) -> PipelineModel:
+    """Fit one of the listed models by name, with its settings if given."""
+    s = dict(settings or {})
     if name == "random_forest":
-        return fit_random_forest(train, labels, channels=channels)
+        return fit_random_forest(train, labels, channels=channels,
+                                 trees=s.get("trees", FOREST_TREES),
+                                 seed=s.get("seed", FOREST_SEED))
     if name == "logistic_regression":
-        return fit_logistic_regression(train, labels, channels=channels, n_rows=n_rows)
+        return fit_logistic_regression(train, labels, channels=channels, n_rows=n_rows,
+                                       C=s.get("C", LOGISTIC_C),
+                                       max_iter=s.get("max_iter", LOGISTIC_MAX_ITER))
     if name == "svm":
-        return fit_linear_svm(train, channels=channels)
+        if s.get("kernel", "linear") != "linear":
+            raise ValueError(f"only the linear SVM is offered, not {s['kernel']!r}")
+        return fit_linear_svm(train, channels=channels, C=s.get("C", SVM_C))
     raise ValueError(f"unknown model {name!r}")
 
 
 def predict(model: PipelineModel, df: DataFrame, prediction: str = "prediction") -> DataFrame:
-    """Score rows; the prediction column holds original label codes."""
+    """Score rows; the prediction column holds the label codes."""
     base = df.drop(prediction) if prediction in df.columns else df
     out = model.transform(base)
     helper = [c for c in out.columns if c.startswith("_") and c not in base.columns]

@@ -42,12 +42,12 @@ def with_ordinal(df: DataFrame, major: str | Sequence[str], minor: str, *,
                  block_size: int = ORDINAL_BLOCK) -> DataFrame:
     """Add ``name``: the 0-based position of each row in (major, minor) order.
 
-    ``major`` is one column or several, compared in turn.
-    ``partition_by`` restarts the count in each group; its columns must be
-    constant for a given major key. With ``distinct`` the rows that repeat a
-    (major, minor) pair are dropped first, in the same shuffle. Otherwise the
-    pair must be unique. ``first_flag`` names an optional boolean column that
-    marks the first row of each major key.
+    ``major`` is one column or several, compared in turn. ``partition_by``
+    restarts the count in each group; its columns must be constant for a given
+    major key. With ``distinct`` the rows that repeat a (major, minor) pair are
+    dropped first, in the same shuffle. Otherwise the pair must be unique.
+    ``first_flag`` names an optional boolean column that marks the first row of
+    each major key.
     """
     parts = list(partition_by)
     majors = [major] if isinstance(major, str) else list(major)

@@ -365,8 +365,9 @@ def upsert_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     from strideflow.streaming.incremental import upsert_by_date
     from strideflow.streaming.store import KeyedTable
     samples = tb.read_samples(spark, data_dir)
-    table = KeyedTable(spark, f"{new_run_dir(spark, 'samples')}/samples", ["file_id", "line_no"])
-    return upsert_by_date(spark, samples, table)
+    folder = new_run_dir(spark, "samples")
+    table = KeyedTable(spark, f"{folder}/samples", ["file_id", "line_no"])
+    return upsert_by_date(spark, samples, table, staging=f"{folder}/arrivals")
 
 
 def incremental_window_features(spark: SparkSession, data_dir: str,

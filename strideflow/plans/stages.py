@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Params:
-    """Parameters of a run, with the defaults of the original job."""
+    """Parameters of a run; the defaults are the activity-recognition settings."""
 
     window_size: int = config.WINDOW_SIZE
     selected_labels: tuple[int, ...] = config.SELECTED_LABELS
@@ -158,7 +158,8 @@ def train(spark: SparkSession, features: DataFrame, specs: DataFrame, out_dir: s
     try:
         for name in model_names(specs):
             try:
-                model = fit_named(name, train_rows, labels, n_rows=n_train)
+                model = fit_named(name, train_rows, labels, n_rows=n_train,
+                                  settings=params.models.get(name))
                 paths[name] = save_model(spark, model, models_dir, name)
                 scored.append(predict(model, test_rows).select(
                     F.lit(name).alias("model"), "window_id", "label", "prediction"))

@@ -4,7 +4,7 @@ A recording file is *loaded* when it arrived (``landed_at`` is set) and none of
 its lines carries a surplus field. Other files are skipped whole, as a reader
 of the raw CSV files would skip a file it cannot parse. Lines delivered twice
 are exact copies and count once. Channels are bound by name, so the header
-order of the original file does not matter.
+order of a recorded file does not matter.
 """
 
 from __future__ import annotations
