@@ -52,8 +52,10 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _indexed(train: DataFrame, labels: Sequence[int], label: str) -> DataFrame:
-    return spread(train).withColumn(_INDEX, label_index(labels, label))
+def _indexed(train: DataFrame, labels: Sequence[int], label: str,
+             spread_rows: bool = True) -> DataFrame:
+    rows = spread(train) if spread_rows else train
+    return rows.withColumn(_INDEX, label_index(labels, label))
 
 
 def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
@@ -85,7 +87,8 @@ def fit_logistic_regression(train: DataFrame, labels: Sequence[int], *,
         fitIntercept=True, maxIter=max_iter, tol=tol)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(channels), outputCol=_FEATURES),
                             logistic, _decoder(labels, prediction)])
-    return pipe.fit(_indexed(train, labels, label))
+    # L-BFGS runs one small job per iteration; spreading few rows only adds tasks.
+    return pipe.fit(_indexed(train, labels, label, spread_rows=False))
 
 
 def fit_linear_svm(train: DataFrame, *, channels: Sequence[str] = CHANNELS,
