@@ -8,6 +8,8 @@ write them into a fresh folder below the session's shared folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,12 @@ from strideflow.operators.windows import (filter_labels as keep_labels, window_f
 from strideflow.plans import runner, stages
 from strideflow.sources import recordings as rec
 from strideflow.sources import tables as tb
-from strideflow.sources.feature_table import read_feature_csv, write_feature_csv
+from strideflow.sources.feature_table import (read_feature_csv, write_feature_csv,
+                                              write_json_records)
 from strideflow.workspace import new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 def _recordings(spark: SparkSession, data_dir: str):
     files = tb.read_recording_files(spark, data_dir)
@@ -57,16 +62,31 @@ def _evaluation(spark, data_dir, with_specs=False) -> Evaluation:
 
 # Recordings
 
+def _quarantine(spark: SparkSession, files: DataFrame, samples: DataFrame) -> str:
+    """Write the list of skipped files into a new folder and log how many there are."""
+    path = f"{new_run_dir(spark, 'quarantine')}/skipped_files"
+    write_json_records(rec.skipped_files(files, samples), path)
+    n = spark.read.schema(SKIPPED_SCHEMA).json(path).count()
+    log.info("%d listed recording files skipped; list at %s", n, path)
+    return path
+
+
+SKIPPED_SCHEMA = ("file_id long, file_name string, list_pos long, reason string, "
+                  "first_bad_line long, bad_lines long")
+
+
 def scan_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered sample lines of the loadable recording files."""
     files, samples, listed = _recordings(spark, data_dir)
     rec.require_loaded(files, samples)
+    _quarantine(spark, files, samples)
     return rec.scan_recordings(files, samples, listed_files=listed)
 
 
 def skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine list, written as JSON records and read back."""
     files, samples, _ = _recordings(spark, data_dir)
-    return rec.skipped_files(files, samples)
+    return spark.read.schema(SKIPPED_SCHEMA).json(_quarantine(spark, files, samples))
 
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +188,8 @@ def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(spark, data_dir)
+    log.info("%d feature rows left out for a null label or a null or NaN channel",
+             invalid_rows(features).count())
     valid = valid_rows(features)
     return assemble(valid, class_labels(valid))
 

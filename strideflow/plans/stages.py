@@ -180,6 +180,8 @@ def train(spark: SparkSession, features: DataFrame, specs: DataFrame, out_dir: s
         summary, "model string, accuracy double, model_path string, train_rows long, "
                  "test_rows long")
     write_json_records(table, f"{out_dir}/training_summary")
+    counts = [("left_out", left_out), ("train_rows", n_train), ("test_rows", n_test)]
+    write_json_records(profile.count_rows(spark, counts), f"{out_dir}/row_counts")
     return TrainResult(summary, split_path, models_dir, failures, left_out)
 
 
