@@ -41,28 +41,31 @@ def _decoder(labels: Sequence[int], prediction: str) -> SQLTransformer:
         f"AS {prediction} FROM __THIS__"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core, so fits use them all.
+# Training sets up to this many rows are spread over all cores before a fit.
+SPREAD_MAX_ROWS = 1_000_000
 
-    Large inputs already have more partitions and pass through unchanged.
+
+def spread(df: DataFrame, n_rows: int | None) -> DataFrame:
+    """Give a small training set one partition per core, so a fit uses them all.
+
+    The decision uses the known row count, not the plan, so it runs no job.
+    Larger sets already come in many partitions and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if n_rows is None or n_rows > SPREAD_MAX_ROWS:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _indexed(train: DataFrame, labels: Sequence[int], label: str,
-             spread_rows: bool = True) -> DataFrame:
-    rows = spread(train) if spread_rows else train
-    return rows.withColumn(_INDEX, label_index(labels, label))
+             n_rows: int | None = None) -> DataFrame:
+    return spread(train, n_rows).withColumn(_INDEX, label_index(labels, label))
 
 
 def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
                       channels: Sequence[str] = CHANNELS, label: str = "label",
                       prediction: str = "prediction", trees: int = FOREST_TREES,
                       seed: int = FOREST_SEED, max_depth: int = 30,
-                      max_bins: int = 32) -> PipelineModel:
+                      max_bins: int = 32, n_rows: int | None = None) -> PipelineModel:
     per_split = str(max(1, math.isqrt(len(channels))))
     forest = RandomForestClassifier(
         featuresCol=_FEATURES, labelCol=_INDEX, predictionCol=_PRED_INDEX,
@@ -71,7 +74,7 @@ def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
         maxMemoryInMB=1024, cacheNodeIds=True)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(channels), outputCol=_FEATURES),
                             forest, _decoder(labels, prediction)])
-    return pipe.fit(_indexed(train, labels, label))
+    return pipe.fit(_indexed(train, labels, label, n_rows))
 
 
 def fit_logistic_regression(train: DataFrame, labels: Sequence[int], *,
@@ -88,15 +91,16 @@ def fit_logistic_regression(train: DataFrame, labels: Sequence[int], *,
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(channels), outputCol=_FEATURES),
                             logistic, _decoder(labels, prediction)])
     # L-BFGS runs one small job per iteration; spreading few rows only adds tasks.
-    return pipe.fit(_indexed(train, labels, label, spread_rows=False))
+    return pipe.fit(_indexed(train, labels, label))
 
 
 def fit_linear_svm(train: DataFrame, *, channels: Sequence[str] = CHANNELS,
                    label: str = "label", prediction: str = "prediction", C: float = SVM_C,
-                   calibrate: bool = False, probability: str = "") -> PipelineModel:
+                   calibrate: bool = False, probability: str = "",
+                   n_rows: int | None = None) -> PipelineModel:
     svm = OneVsOneSVM(featureCols=list(channels), labelCol=label, predictionCol=prediction,
                       C=C, calibrate=calibrate, probabilityCol=probability)
-    return Pipeline(stages=[svm]).fit(spread(train))
+    return Pipeline(stages=[svm]).fit(spread(train, n_rows))
 
 
 def fit_named(name: str, train: DataFrame, labels: Sequence[int], *,
@@ -107,7 +111,7 @@ def fit_named(name: str, train: DataFrame, labels: Sequence[int], *,
     if name == "random_forest":
         return fit_random_forest(train, labels, channels=channels,
                                  trees=s.get("trees", FOREST_TREES),
-                                 seed=s.get("seed", FOREST_SEED))
+                                 seed=s.get("seed", FOREST_SEED), n_rows=n_rows)
     if name == "logistic_regression":
         return fit_logistic_regression(train, labels, channels=channels, n_rows=n_rows,
                                        C=s.get("C", LOGISTIC_C),
@@ -115,7 +119,7 @@ def fit_named(name: str, train: DataFrame, labels: Sequence[int], *,
     if name == "svm":
         if s.get("kernel", "linear") != "linear":
             raise ValueError(f"only the linear SVM is offered, not {s['kernel']!r}")
-        return fit_linear_svm(train, channels=channels, C=s.get("C", SVM_C))
+        return fit_linear_svm(train, channels=channels, C=s.get("C", SVM_C), n_rows=n_rows)
     raise ValueError(f"unknown model {name!r}")
 
 

@@ -258,7 +258,7 @@ def _train_test(spark, data_dir):
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_test(spark, data_dir)
-    model = clf.fit_random_forest(train, class_labels(train))
+    model = clf.fit_random_forest(train, class_labels(train), n_rows=train.count())
     return clf.predict(model, test).select("window_id", "label", "prediction")
 
 
@@ -274,7 +274,7 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_rows(_features(spark, data_dir))
-    model = clf.svm_stage(clf.fit_linear_svm(valid))
+    model = clf.svm_stage(clf.fit_linear_svm(valid, n_rows=valid.count()))
     return spark.createDataFrame(
         [(r["label_a"], r["label_b"], r["weights"], r["intercept"], r["objective"])
          for r in model.pair_table()],
@@ -283,7 +283,8 @@ def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _train_test(spark, data_dir)
-    model = clf.fit_linear_svm(train, calibrate=True, probability="probabilities")
+    model = clf.fit_linear_svm(train, calibrate=True, probability="probabilities",
+                               n_rows=train.count())
     return clf.predict(model, test).select("window_id", "label", "prediction", "probabilities")
 
 
