@@ -11,7 +11,9 @@ task. A small table with one row per block (count, lowest and highest minor
 value) is prefix-summed to give each block its first number. Inside a block
 whose minor values have no gaps the number is a column expression; only
 blocks with gaps are sorted, each within its own task. No step gathers the
-data into one partition, and a hot major key is spread over many blocks.
+data into one partition, and a hot major key is spread over many blocks. The
+block table is checkpointed and counted before it is joined back, so it is
+broadcast only when its size is known to be small.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strideflow.config import ORDINAL_BLOCK
+from strideflow.workspace import shared_dir
+
+# Block tables up to this many rows (a few tens of MB) are broadcast.
+MAX_BROADCAST_BLOCKS = 500_000
 
 _BLOCK = "_ord_block"
 _COUNT = "_ord_count"
@@ -69,15 +75,24 @@ def with_ordinal(df: DataFrame, major: str | Sequence[str], minor: str, *,
         (F.col(_BLOCK) == F.min(_BLOCK).over(Window.partitionBy(*parts, *majors)))
         .alias(_FIRST_BLOCK))
 
-    # AQE broadcasts the block table when its measured size is small and keeps
-    # a shuffled join otherwise; the rows stay in their block partitions.
-    joined = keyed.join(stats, on=block_keys, how="inner")
-    dense = joined.where(F.col(_DENSE)).withColumn(
-        "_ord_rank", F.col(minor) - F.col(_LOW))
-    in_block = Window.partitionBy(*block_keys).orderBy(minor)
-    gapped = joined.where(~F.col(_DENSE)).withColumn(
-        "_ord_rank", (F.row_number().over(in_block) - 1).cast("long"))
-    ranked = dense.unionByName(gapped)
+    # The block table is written once (cutting its lineage) and counted; it is
+    # broadcast only under a checked size, and joined by a shuffle beyond it.
+    # Either way the rows stay in their block partitions.
+    shared_dir(df.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    side = F.broadcast(stats) if stats.count() <= MAX_BROADCAST_BLOCKS else stats
+    joined = keyed.join(side, on=block_keys, how="inner")
+    has_gaps = stats.where(~F.col(_DENSE)).limit(1).count() > 0
+    if not has_gaps:
+        # Every block is contiguous: positions are a column expression, no sort.
+        ranked = joined.withColumn("_ord_rank", F.col(minor) - F.col(_LOW))
+    else:
+        dense = joined.where(F.col(_DENSE)).withColumn(
+            "_ord_rank", F.col(minor) - F.col(_LOW))
+        in_block = Window.partitionBy(*block_keys).orderBy(minor)
+        gapped = joined.where(~F.col(_DENSE)).withColumn(
+            "_ord_rank", (F.row_number().over(in_block) - 1).cast("long"))
+        ranked = dense.unionByName(gapped)
     ranked = ranked.withColumn(name, (F.col(_OFFSET) + F.col("_ord_rank")).cast("long"))
     if first_flag:
         ranked = ranked.withColumn(first_flag, F.col(_FIRST_BLOCK) & (F.col("_ord_rank") == 0))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strideflow.config import BROADCAST_MAX_FILES, CHANNELS, EXPECTED_HEADER, OPTIONAL_COLUMNS
 from strideflow.functions.expressions import missing_cells, nan_to_null
 from strideflow.operators.ordering import with_ordinal
+from strideflow.workspace import shared_dir
 
 
 class NoFileLoaded(RuntimeError):
@@ -97,9 +98,14 @@ def file_line_counts(files: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _file_side(files_loaded: DataFrame, listed_files: int | None) -> DataFrame:
-    # The loaded files are a subset of the file list, so the file-list size bounds it.
+    """The loaded-file table, computed once, broadcast under a checked size.
+
+    The loaded files are a subset of the file list, so the file-list size
+    bounds the table. Checkpointing it means the surplus scan runs once.
+    """
     if listed_files is not None and listed_files <= BROADCAST_MAX_FILES:
-        return F.broadcast(files_loaded)
+        shared_dir(files_loaded.sparkSession)
+        return F.broadcast(files_loaded.checkpoint(eager=True))
     return files_loaded
 
 
