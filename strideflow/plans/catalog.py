@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideflow.config import CHANNELS, SELECTED_LABELS, WINDOW_SIZE
+from strideflow.config import SELECTED_LABELS, WINDOW_SIZE
 from strideflow.functions.metrics import Evaluation
 from strideflow.models import classifiers as clf
 from strideflow.models.features import assemble_features as assemble

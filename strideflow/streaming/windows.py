@@ -12,7 +12,6 @@ micro-batch after a restart from the checkpoint adds nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
