@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,6 +43,25 @@ def add_columns(df: DataFrame, fields: str,
     return df.mapInArrow(run, schema)
 
 
+def by_unit(compute: Callable[[pa.Table], pa.RecordBatch]) -> Callable:
+    """Run compute on runs of whole units from batches that are sorted by unit."""
+    def run(batches):
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            units = batch.column("unit").to_numpy()
+            if not len(units):
+                continue
+            cut = int(np.searchsorted(units, units[-1]))
+            if cut or (waiting and waiting[-1].column("unit")[-1].as_py() != units[0]):
+                yield compute(pa.Table.from_batches([*waiting, batch.slice(0, cut)] if cut else waiting))
+                waiting = []
+            waiting.append(batch.slice(cut))
+        if waiting:
+            yield compute(pa.Table.from_batches(waiting))
+
+    return run
+
+
 def vocabulary_file(name: str) -> str:
     """A file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -21,7 +21,7 @@ a text without words has no links; repeated rows are copies of each other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideflow.llm.byte_pairs import ragged
-from strideflow.llm.frames import add_columns, read_table
+from strideflow.llm.frames import add_columns, by_unit, read_table
 from strideflow.llm.words import hashed_words, mix, ngrams
 from strideflow.workspace import new_run_dir, shared_dir
 
@@ -161,25 +161,6 @@ def smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
             return least
 
 
-def by_unit(compute: Callable[[pa.Table], pa.RecordBatch]) -> Callable:
-    """Run compute on runs of whole units from batches that are sorted by unit."""
-    def run(batches):
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            units = batch.column("unit").to_numpy()
-            if not len(units):
-                continue
-            cut = int(np.searchsorted(units, units[-1]))
-            if cut or (waiting and waiting[-1].column("unit")[-1].as_py() != units[0]):
-                yield compute(pa.Table.from_batches([*waiting, batch.slice(0, cut)] if cut else waiting))
-                waiting = []
-            waiting.append(batch.slice(cut))
-        if waiting:
-            yield compute(pa.Table.from_batches(waiting))
-
-    return run
-
-
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(column.combine_chunks().flatten().to_numpy().reshape(-1, BANDS))
 
@@ -293,6 +274,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), (F.coalesce("root", "row") == F.col("row")).alias("is_first"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group; documents without words all stay, but for repeated rows."""
+    first = near_duplicate_groups(docs).where("is_first").select("doc_id", F.col("text_key").alias("first_key")).distinct()
+    keyed = docs.withColumn("first_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(first["doc_id"]) & (keyed["first_key"] == first["first_key"])
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "first_key"]).drop("first_key")
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near duplicates and its number of links."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")

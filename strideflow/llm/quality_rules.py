@@ -104,6 +104,14 @@ def add_verdict(docs: DataFrame, weights: list[float], min_score: float = MIN_SC
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= min_score))
 
 
+def keep_good(docs: DataFrame, weights: list[float]) -> DataFrame:
+    """The documents that are kept, without the added columns."""
+    # The row number is no function of the columns, so Spark doesn't move the filter below
+    # the projections, where it would compute every count again for each word.
+    return add_verdict(docs, weights).withColumn("row_number", F.monotonically_increasing_id()) \
+        .where("kept AND row_number >= 0").select(docs.columns)
+
+
 def trusted_documents(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
     """Ids of at most so many documents labelled good, chosen by a hash of the id."""
     return labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id") \

@@ -143,6 +143,20 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return keyed.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("kinds")
 
 
+def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Replace every secret in the text by its kind in brackets; spans that overlap go as one."""
+    def step(state: Column, span: Column) -> Column:
+        between = F.when(span["start"] >= state["at"], F.concat(
+            F.substring("text", state["at"] + 1, span["start"] - state["at"]), F.lit("["), span["kind"], F.lit("]"))) \
+            .otherwise(F.lit(""))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], between).alias("text"))
+
+    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+                        lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.length("text"))))
+    return find_secrets(docs, rules).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))) \
+        .drop("secrets")
+
+
 def digest(secrets: Column) -> Column:
     """kind:start:end of each span, joined by commas."""
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -95,10 +95,10 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def hashed_words(column: pa.Array, table: np.ndarray = SPACED) -> Iterator[Words]:
+def hashed_words(column: pa.Array, table: np.ndarray = SPACED, size: int = SLICE_BYTES) -> Iterator[Words]:
     """Hashes of every word of every text of a column, slice by slice."""
     data, offsets = text_buffer(column)
-    for first, last in slices(offsets):
+    for first, last in slices(offsets, size):
         own = offsets[first:last + 1] - offsets[first]
         part = data[offsets[first]:offsets[last]]
         if not len(part):
