@@ -95,10 +95,10 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def hashed_words(column: pa.Array, table: np.ndarray = SPACED, size: int = SLICE_BYTES) -> Iterator[Words]:
+def hashed_words(column: pa.Array, table: np.ndarray = SPACED) -> Iterator[Words]:
     """Hashes of every word of every text of a column, slice by slice."""
     data, offsets = text_buffer(column)
-    for first, last in slices(offsets, size):
+    for first, last in slices(offsets):
         own = offsets[first:last + 1] - offsets[first]
         part = data[offsets[first]:offsets[last]]
         if not len(part):
@@ -120,10 +120,22 @@ def hashed_words(column: pa.Array, table: np.ndarray = SPACED, size: int = SLICE
                     mix(np.add.reduceat(values, starts) * down[starts]))
 
 
-def hash_word(word: str, table: np.ndarray = SPACED) -> int:
-    """The hash that hashed_words gives a single word."""
-    (found,) = hashed_words(pa.array([word]), table)
-    return int(found.words[0])
+def word_groups(column: pa.Array, slices_each: int) -> Iterator[Words]:
+    """Hashed words of so many consecutive slices together."""
+    waiting: list[Words] = []
+    for found in hashed_words(column):
+        waiting.append(found)
+        if len(waiting) == slices_each:
+            yield _together(waiting)
+            waiting = []
+    if waiting:
+        yield _together(waiting)
+
+
+def _together(parts: list[Words]) -> Words:
+    starts = np.cumsum([0] + [len(p.words) for p in parts])
+    bounds = [p.bounds[:-1] + at for p, at in zip(parts, starts)]
+    return Words(parts[0].first, np.concatenate([*bounds, starts[-1:]]), np.concatenate([p.words for p in parts]))
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
