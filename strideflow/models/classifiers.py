@@ -41,19 +41,15 @@ def _decoder(labels: Sequence[int], prediction: str) -> SQLTransformer:
         f"AS {prediction} FROM __THIS__"))
 
 
-# Training sets up to this many rows are spread over all cores before a fit.
-SPREAD_MAX_ROWS = 1_000_000
-
-
 def spread(df: DataFrame, n_rows: int | None) -> DataFrame:
-    """Give a small training set one partition per core, so a fit uses them all.
+    """Deal training rows out by their values, sorted, to a number of partitions that depends
+    on their count alone.
 
-    The decision uses the known row count, not the plan, so it runs no job.
-    Larger sets already come in many partitions and are left as they are.
+    A seeded fit draws its samples per partition, so the same rows give the same model
+    whatever the input's partitioning or the number of cores.
     """
-    if n_rows is None or n_rows > SPREAD_MAX_ROWS:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    n = df.count() if n_rows is None else n_rows
+    return df.repartition(math.isqrt(n) // 16 + 1, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def _indexed(train: DataFrame, labels: Sequence[int], label: str,

@@ -28,9 +28,8 @@ def window_index(ordinal: str, size: int) -> Column:
 
 def majority_label(label: str, count: str) -> Column:
     """Most frequent label over (label, count) rows; the smallest wins a tie."""
-    rank = F.when(F.col(label).isNotNull(),
-                  F.struct(F.col(count).alias("n"), (-F.col(label).cast("long")).alias("neg")))
-    return F.max_by(F.col(label), rank)
+    # One long orders by count and then by label, which keeps the step a hash aggregate.
+    return F.max_by(F.col(label), F.col(count) * (1 << 32) - F.col(label).cast("long"))
 
 
 def aggregate_windows(df: DataFrame, keys: Sequence[str], *, size: int = WINDOW_SIZE,

@@ -99,13 +99,13 @@ def run_stages(spark: SparkSession, files: DataFrame, samples: DataFrame, specs:
     fp = _digest("train", m["output"], p["models"], p["test_size"], p["split_seed"],
                  content_hash(specs))
     t = latest_manifest(spark, root, "train")
-    if t and t["fingerprint"] == fp:
+    if t and t["fingerprint"] == fp and not t["failures"]:  # a failed model is tried again
         actions.append(("train", "skipped"))
     else:
         folder = attempt("train")
         res = guarded("train", lambda: st.train(spark, features, specs, folder, params))
         t = {"split": res.split_path, "models": res.models_dir, "summary": res.summary,
-             "failures": res.failures, "output": fp, "left_out": res.left_out}
+             "failures": res.failures, "output": _digest(fp, sorted(res.failures)), "left_out": res.left_out}
         write_manifest(spark, root, "train", fp, t)
         actions.append(("train", "ran"))
     out["train"] = t
@@ -115,7 +115,7 @@ def run_stages(spark: SparkSession, files: DataFrame, samples: DataFrame, specs:
     # evaluate
     fp = _digest("evaluate", t["output"], m["output"], p["test_size"], p["split_seed"])
     e = latest_manifest(spark, root, "evaluate")
-    if e and e["fingerprint"] == fp:
+    if e and e["fingerprint"] == fp and not e["failures"]:
         actions.append(("evaluate", "skipped"))
     else:
         folder = attempt("evaluate")

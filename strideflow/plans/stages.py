@@ -144,6 +144,15 @@ def model_names(specs: DataFrame) -> list[str]:
     return [r["model"] for r in specs.orderBy("model_order").select("model").collect()]
 
 
+def stored_predictions(name: str, model, test_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Score the test side with one model and store the result, so that a model that cannot
+    score fails here and not with the others."""
+    path = f"{out_dir}/predictions/{name}"
+    predict(model, test_rows).select(F.lit(name).alias("model"), "window_id", "label", "prediction") \
+        .write.parquet(path)
+    return test_rows.sparkSession.read.parquet(path)
+
+
 def train(spark: SparkSession, features: DataFrame, specs: DataFrame, out_dir: str,
           params: Params = Params()) -> TrainResult:
     """Split, fit every listed model on the train side, store it, summarise."""
@@ -161,9 +170,9 @@ def train(spark: SparkSession, features: DataFrame, specs: DataFrame, out_dir: s
                 model = fit_named(name, train_rows, labels, n_rows=n_train,
                                   settings=params.models.get(name))
                 paths[name] = save_model(spark, model, models_dir, name)
-                scored.append(predict(model, test_rows).select(
-                    F.lit(name).alias("model"), "window_id", "label", "prediction"))
+                scored.append(stored_predictions(name, model, test_rows, out_dir))
             except Exception as exc:  # one failed model does not stop the others
+                paths.pop(name, None)
                 log.warning("model %s failed: %s", name, exc)
                 failures[name] = f"{type(exc).__name__}: {exc}"
     finally:
@@ -173,13 +182,17 @@ def train(spark: SparkSession, features: DataFrame, specs: DataFrame, out_dir: s
     predictions = scored[0]
     for df in scored[1:]:
         predictions = predictions.unionByName(df)
-    acc = {r["model"]: r["accuracy"] for r in Evaluation(predictions).accuracy().collect()}
+    evaluation = Evaluation(predictions, specs)
+    acc = {r["model"]: r["accuracy"] for r in evaluation.accuracy().collect()}
     summary = [(name, float(acc.get(name, float("nan"))), paths[name], n_train, n_test)
                for name in paths]
     table = spark.createDataFrame(
         summary, "model string, accuracy double, model_path string, train_rows long, "
                  "test_rows long")
     write_json_records(table, f"{out_dir}/training_summary")
+    sizes = spark.createDataFrame([(f"training_{name}", "train_size", float(n_train)) for name in paths],
+                                  "run string, metric string, value double")
+    write_json_records(evaluation.run_metrics().unionByName(sizes), f"{out_dir}/run_metrics")
     counts = [("left_out", left_out), ("train_rows", n_train), ("test_rows", n_test)]
     write_json_records(profile.count_rows(spark, counts), f"{out_dir}/row_counts")
     return TrainResult(summary, split_path, models_dir, failures, left_out)
@@ -201,15 +214,19 @@ def evaluate(spark: SparkSession, features: DataFrame, specs: DataFrame, split_p
         raise AllModelsFailed(f"no stored model could be loaded: {failures}")
     _, test_rows = split_sides(spark, features, split_path)
     test_rows = test_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    scored = [predict(models[n], test_rows).select(
-        F.lit(n).alias("model"), "window_id", "label", "prediction")
-        for n in names if n in models]
-    predictions = scored[0]
-    for df in scored[1:]:
-        predictions = predictions.unionByName(df)
-    predictions.write.parquet(f"{out_dir}/predictions")
+    scored = []
+    for name in [n for n in names if n in models]:
+        try:
+            scored.append(stored_predictions(name, models[name], test_rows, out_dir))
+        except Exception as exc:  # one failed model does not stop the others
+            log.warning("model %s failed to score: %s", name, exc)
+            failures[name] = f"{type(exc).__name__}: {exc}"
     test_rows.unpersist()
-    stored = spark.read.parquet(f"{out_dir}/predictions")
+    if not scored:
+        raise AllModelsFailed(f"no stored model could score: {failures}")
+    stored = scored[0]
+    for df in scored[1:]:
+        stored = stored.unionByName(df)
     ev = Evaluation(stored, specs)
     write_json_records(ev.evaluation_report(), f"{out_dir}/evaluation_report")
     write_json_records(ev.run_metrics(), f"{out_dir}/run_metrics")
