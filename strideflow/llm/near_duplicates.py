@@ -45,6 +45,8 @@ TOLERANCE = 1e-6
 CHUNK = 1024
 #: Pairs that are compared at a time inside a task.
 PAIRS = 100_000
+#: Bits of the filter for texts that are needed once more, 8 MB in all.
+FILTER_BITS = 1 << 26
 
 _random = np.random.default_rng(11)
 _FACTORS = (_random.integers(0, 1 << 31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1))
@@ -221,6 +223,22 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct texts (text_key, text) of docs that keys (text_key) lists.
+
+    A bitmap of the keys' hashes sorts out most other texts before anything is shuffled.
+    Its size is fixed: the more keys, the more texts pass it, and the join that follows
+    is exact."""
+    place = F.pmod("text_key", F.lit(FILTER_BITS))
+    marked = keys.groupBy(F.bitmap_bucket_number(place).alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.select(F.xxhash64("text").alias("text_key"), "text") \
+        .join(F.broadcast(marked), (F.bitmap_bucket_number(place) == F.col("part")) & (F.getbit(byte, bit % 8) == 1), "left_semi") \
+        .dropDuplicates(["text_key"]).join(keys, "text_key", "left_semi")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of docs (doc_id, text): doc_id, text_key (xxhash64 of the text), class_id (the
     doc_id of its group's first row), n_links (other rows at the threshold or above, copies
@@ -257,9 +275,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
 
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text") \
-        .join(survivors.select("text_key").distinct(), "text_key").dropDuplicates(["text_key"])
-    sets = add_columns(texts, "shingles array<long>", shingles, drop=("text",))
+    sets = add_columns(texts_of(docs, survivors.select("text_key")), "shingles array<long>", shingles, drop=("text",))
     verified = survivors.join(classes.select("row", "copies", "bands"), "row").join(sets, "text_key") \
         .repartition("unit").sortWithinPartitions("unit")
     verified.mapInArrow(by_unit(_links), "row long, root long, links long").write.parquet(f"{path}/links")

@@ -50,6 +50,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert without_near_duplicates(docs).count() == len(set(group.values()))
 
 
+@pytest.mark.parametrize("bits", [8, 1 << 26])
+def test_needed_texts_are_exact_for_any_filter_size(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", bits)
+    docs = spark.createDataFrame([(f"text {i % 300}",) for i in range(600)] + [(None,), ("",)], "text string")
+    wanted = {f"text {i}" for i in range(0, 300, 7)} | {""}
+    keys = docs.where(F.col("text").isin(*wanted)).select(F.xxhash64("text").alias("text_key"))
+    assert sorted(r.text for r in near_duplicates.texts_of(docs, keys).collect()) == sorted(wanted)
+
+
 def test_benchmark_copies(spark):
     draw = random.Random(4)
     items = [rare_words(draw, 40) for _ in range(5)]
