@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from strideflow.config import CHANNELS
 from strideflow.functions.expressions import all_present
 
-MAX_CLASSES = 10_000
-
 
 def valid_rows(df: DataFrame, channels: Sequence[str] = CHANNELS,
                label: str = "label") -> DataFrame:
@@ -27,8 +25,6 @@ def invalid_rows(df: DataFrame, channels: Sequence[str] = CHANNELS,
 def class_labels(valid: DataFrame, label: str = "label") -> list[int]:
     """The distinct labels in ascending numeric order (one value per class)."""
     rows = valid.select(label).distinct().collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{len(rows)} classes is more than a classifier can take")
     return sorted(int(r[0]) for r in rows)
 
 

@@ -24,7 +24,6 @@ from strideflow.functions.expressions import seeded_hash, seeded_uniform
 
 _H = "_smp_hash"
 _B = "_smp_bucket"
-MAX_CLASSES = 10_000
 # Bucket bits are chosen so that classes * 2**bits stays under this many rows.
 MAX_BUCKET_ROWS = 1 << 16
 
@@ -36,8 +35,6 @@ class SplitError(ValueError):
 def class_counts(df: DataFrame, label: str = "label") -> dict[int, int]:
     """Rows per class, as a small dict (one entry per class)."""
     rows = df.groupBy(label).count().collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{len(rows)} classes is more than a classifier table can hold")
     return {r[0]: int(r[1]) for r in rows}
 
 

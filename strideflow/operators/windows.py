@@ -94,6 +94,19 @@ def window_features_per_group(lines: DataFrame, group: Sequence[str], *,
     return out.select(*group, window_col, *channels, label)
 
 
+def label_purity(lines: DataFrame, *, size: int = WINDOW_SIZE, ordinal: str = "ordinal",
+                 label: str = "label") -> DataFrame:
+    """Per complete window: its majority label, that label's share of the lines (0 without
+    any label) and how many labels the window has. Lines without a label count in the share."""
+    per_label = lines.groupBy(window_index(ordinal, size).alias("window_id"), label).agg(
+        F.count(F.lit(1)).alias("_w_n"))
+    labelled = F.when(F.col(label).isNotNull(), F.col("_w_n"))
+    return per_label.groupBy("window_id").agg(
+        F.sum("_w_n").alias("_w_rows"), majority_label(label, "_w_n").alias(label),
+        (F.coalesce(F.max(labelled), F.lit(0)) / size).alias("purity"),
+        F.count(label).cast("int").alias("n_labels")).where(F.col("_w_rows") == size).drop("_w_rows")
+
+
 def filter_labels(windows: DataFrame, labels: Sequence[int] = SELECTED_LABELS,
                   label: str = "label") -> DataFrame:
     """Keep windows whose majority label is selected; null labels are dropped."""

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideflow.config import CHANNELS, SELECTED_LABELS
+from strideflow.operators.windows import label_purity
 from strideflow.plans import catalog
-from strideflow.sources import tables
+from strideflow.sources import recordings, tables
 from strideflow.workspace import new_run_dir
 
+log = logging.getLogger(__name__)
+
 #: Data lines that are uploaded together.
 CHUNK_LINES = 2000
 
@@ -30,6 +34,20 @@ def file_arrival_lag(spark: SparkSession, data_dir: str, late_after: str = "1 ho
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_chunks"))
 
 
+def window_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window of 20 lines: how far its lines agree on the activity. The share of windows
+    that straddle a change is logged."""
+    files = tables.read_recording_files(spark, data_dir)
+    lines = recordings.ordered_lines(files, tables.read_samples(spark, data_dir), columns=["label"],
+                                     listed_files=files.count())
+    path = new_run_dir(spark, "window-purity")
+    label_purity(lines).write.parquet(f"{path}/windows")
+    windows = spark.read.parquet(f"{path}/windows")
+    mixed, n = windows.agg(F.count_if(F.col("n_labels") > 1), F.count("*")).first()
+    log.info("%d of %d windows (%.1f%%) have more than one label", mixed, n, 100 * mixed / max(n, 1))
+    return windows
+
+
 def compare_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of listed models: on the windows both scored, which of them is right, and
     McNemar's z for the difference (null if they never differ)."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import files_df, nan, samples_df
 from strideflow.operators.ordering import with_ordinal
-from strideflow.operators.windows import (filter_labels, window_features,
+from strideflow.operators.windows import (filter_labels, label_purity, window_features,
                                           window_features_per_group)
 from strideflow.sources import recordings as rec
 
@@ -36,6 +36,13 @@ def test_windows_span_files_skip_nan_and_break_ties_low(spark):
     assert sorted(r[0] for r in kept) == [0, 1]
 
 
+def test_label_purity_counts_unlabelled_lines(spark):
+    labels = [7, 7, 1, 1] + [6, 6, 6, None] + [None] * 4 + [2, 2, 2, 2] + [1]
+    lines = spark.createDataFrame(list(enumerate(labels)), "ordinal long, label int")
+    got = {r["window_id"]: (r["label"], r["purity"], r["n_labels"]) for r in label_purity(lines, size=4).collect()}
+    assert got == {0: (1, 0.5, 2), 1: (6, 0.75, 1), 2: (None, 0.0, 0), 3: (2, 1.0, 1)}
+
+
 def test_windows_per_subject(spark):
     files, samples = two_files(spark)
     lines = rec.ordered_lines(files, samples, partition_by=("subject_id",))
