@@ -2,20 +2,26 @@
 
 Window ``w`` of a file holds its lines ``20w+1 .. 20w+20``, so a window is
 known from its own lines and never waits for other files. Each micro-batch
-(``foreachBatch``) stores its new lines by (file_id, line_no), recomputes only
-the windows those lines touch from the stored lines, and stores the windows
-that are now complete; a window is complete once, so it is written once.
-Files seen with a surplus field are recorded, and their windows are withheld
-when the window table is read. All writes are keyed merges, so the replay of a
-micro-batch after a restart from the checkpoint adds nothing twice.
+(``foreachBatch``) joins its lines with those still waiting in unfinished windows,
+stores the windows that are now complete, and keeps the lines of the others for
+the next batch. The state is therefore a few lines per open file, however much
+has been streamed. Files seen with a surplus field are recorded, and their windows
+are withheld when the window table is read.
+
+Windows carry the number of the batch that completed them, and waiting lines are
+stored per batch. The replay of a batch after a restart starts from the same state
+as its first attempt, and its keyed merges add nothing twice.
 """
 
 from __future__ import annotations
 
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strideflow.config import CHANNELS, WINDOW_SIZE
 from strideflow.functions.expressions import all_present, nan_to_null
@@ -29,36 +35,58 @@ PREDICTION_SCHEMA = "file_id bigint, window_no bigint, label int, prediction int
 
 
 class WindowState:
-    """The stored tables behind the stream: lines, bad files, windows, predictions."""
+    """The stored tables behind the stream: waiting lines, bad files, windows, predictions."""
 
     def __init__(self, spark: SparkSession, root: str, size: int = WINDOW_SIZE):
         self.spark = spark
+        self.root = root
         self.size = size
-        self.lines = KeyedTable(spark, f"{root}/lines", ["file_id", "line_no"])
         self.bad = KeyedTable(spark, f"{root}/bad_files", ["file_id"])
         self.windows = KeyedTable(spark, f"{root}/windows", ["file_id", "window_no"])
         self.predictions = KeyedTable(spark, f"{root}/predictions", ["file_id", "window_no"])
 
-    def window_no(self):
-        return F.floor((F.col("line_no") - 1) / F.lit(self.size)).cast("long")
-
-    def apply(self, batch: DataFrame, model: PipelineModel | None = None) -> None:
+    def _waiting(self, batch_id: int) -> DataFrame | None:
+        """The lines of unfinished windows that the batch before this one left."""
+        try:
+            left = self.spark.read.schema("batch_id long, path string").json(f"{self.root}/left-*") \
+                .where(F.col("batch_id") < batch_id).agg(F.max_by("path", "batch_id").alias("path")).first()
+        except AnalysisException:       # the first batch
+            return None
+        return self.spark.read.parquet(left["path"]) if left["path"] else None
+
+    def _keep_waiting(self, lines: DataFrame, batch_id: int) -> None:
+        run = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/waiting/{run}"
+        lines.write.parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string").coalesce(1) \
+            .write.json(f"{self.root}/left-{run}")
+
+    def apply(self, batch: DataFrame, batch_id: int, model: PipelineModel | None = None) -> None:
         """Fold one micro-batch of sample rows into the stored tables."""
-        cols = ["file_id", "line_no", *CHANNELS, "label", "surplus"]
-        self.lines.merge(batch.select(*cols, self.window_no().alias("window_no")))
-        self.bad.merge(batch.where(F.col("surplus").isNotNull()).select("file_id").distinct())
-        touched = batch.select("file_id", self.window_no().alias("window_no")).distinct()
-        keyed = self.lines.select_keys(touched)
-        if keyed is None:
-            return
-        values = keyed.select("file_id", "window_no", "label",
-                              *[nan_to_null(c).alias(c) for c in CHANNELS])
-        complete = aggregate_windows(values, ["file_id", "window_no"], size=self.size)
-        self.windows.merge(complete)
-        if model is not None:
-            ready = complete.where(all_present(CHANNELS))
-            scored = predict(model, ready).select("file_id", "window_no", "label", "prediction")
-            self.predictions.merge(scored)
+        key = ["file_id", "window_no"]
+        lines = batch.select("file_id", "line_no", F.floor((F.col("line_no") - 1) / F.lit(self.size)).cast("long")
+                             .alias("window_no"), "label", *[nan_to_null(c).alias(c) for c in CHANNELS], "surplus")
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        self.bad.merge(lines.where(F.col("surplus").isNotNull()).select("file_id").distinct())
+        values = lines.drop("surplus")
+        folders = [r[0] for r in lines.select(self.windows.folder_of()).distinct().collect()]
+        stored = self.windows.within(folders)
+        if stored is not None:          # late copies of lines whose window is complete
+            values = values.join(stored.where(F.col("batch_id") < batch_id).select(*key), key, "left_anti")
+        waiting = self._waiting(batch_id)
+        if waiting is not None:
+            values = values.unionByName(waiting)
+        values = values.dropDuplicates(["file_id", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
+        complete = aggregate_windows(values, key, size=self.size).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.windows.merge(complete.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            if model is not None:
+                scored = predict(model, complete.where(all_present(CHANNELS)))
+                self.predictions.merge(scored.select(*key, "label", "prediction"))
+            self._keep_waiting(values.join(complete.select(*key), key, "left_anti"), batch_id)
+        finally:
+            for df in (complete, values, lines):
+                df.unpersist()
 
     def _visible(self, df: DataFrame, files: DataFrame) -> DataFrame:
         landed = files.where(F.col("landed_at").isNotNull()).select("file_id")
@@ -87,7 +115,7 @@ def start(stream: DataFrame, state: WindowState, checkpoint: str, *,
     model = PipelineModel.load(model_path) if model_path else None
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, model)
+        state.apply(batch, batch_id, model)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:

@@ -29,7 +29,7 @@ def close_rows(a, b, key):
 
 
 def test_keyed_merge_is_idempotent(spark):
-    table = KeyedTable(spark, f"{new_run_dir(spark, 'keyed')}/t", ["k", "n"], buckets=4)
+    table = KeyedTable(spark, f"{new_run_dir(spark, 'keyed')}/t", ["k", "n"])
     batch = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (2, 5, "b")], "k long, n long, v string")
     assert table.merge(batch) == (3, 2)
     assert table.merge(batch) == (3, 0)
@@ -84,3 +84,23 @@ def test_streamed_windows_equal_per_file_batch_windows(spark, sf0001):
     keyed = lines.withColumn("window_no", F.floor((F.col("line_no") - 1) / 20).cast("long"))
     batch = aggregate_windows(keyed, ["file_id", "window_no"]).select(*streamed.columns)
     close_rows(streamed, batch, ["file_id", "window_no"])
+
+
+def test_replayed_and_late_lines_complete_each_window_once(spark):
+    """Lines made up for the test: two windows of one file, in pieces, with a replay and late copies."""
+    def lines(numbers):
+        return spark.createDataFrame([(7, n, 1.0, 1.0, 1.0, 1.0, 1.0, float(n), 6, None) for n in numbers],
+                                     "file_id long, line_no long, back_x double, back_y double, back_z double, "
+                                     "thigh_x double, thigh_y double, thigh_z double, label int, surplus string")
+    state = sw.WindowState(spark, new_run_dir(spark, "replay-test"))
+    files = spark.createDataFrame([(7, "2024-01-01")], "file_id long, landed_at string")
+    state.apply(lines(range(1, 16)), 0)
+    assert state.window_table(files).count() == 0
+    for _ in range(2):                  # the second time is the replay after a restart
+        state.apply(lines(range(10, 31)), 1)
+    state.apply(lines([3, 3, 40]), 2)   # copies of a complete window's line
+    assert [r["window_no"] for r in state.window_table(files).collect()] == [0]
+    state.apply(lines(range(31, 40)), 3)
+    got = {r["window_no"]: r["thigh_z"] for r in state.window_table(files).collect()}
+    assert got == {0: 10.5, 1: 30.5} and state.windows.rows().count() == 2
+    assert state._waiting(4).count() == 0
