@@ -29,3 +29,5 @@ ORDINAL_BLOCK = 1 << 22
 
 # Upper bound on file-list rows for which the loaded-file table is broadcast.
 BROADCAST_MAX_FILES = 2_000_000
+# Labelled rows that a random forest is fitted on, at most.
+FOREST_MAX_ROWS = 2_000_000

@@ -6,7 +6,9 @@ to the label codes (``1, 6, 7`` stay ``1, 6, 7``). Settings are the
 activity-recognition parameters rather than Spark's defaults:
 
 * random forest: 100 trees, seed 42, depth 30 (Spark's maximum, standing in
-  for unlimited), floor(sqrt(d)) candidate features per split;
+  for unlimited), floor(sqrt(d)) candidate features per split. Trees of this depth
+  grow with their rows and are gathered in the driver, so the fit takes about
+  ``max_rows`` labelled rows at most, chosen by a hash of their values;
 * logistic regression: multinomial, L2 penalty ``0.5 |W|^2 + C sum loss``,
   i.e. ``regParam = 1 / (C n)`` without standardisation, up to 1000 L-BFGS
   iterations;
@@ -24,8 +26,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strideflow.config import (CHANNELS, FOREST_SEED, FOREST_TREES, LOGISTIC_C,
-                               LOGISTIC_MAX_ITER, SVM_C)
+from strideflow.config import (CHANNELS, FOREST_MAX_ROWS, FOREST_SEED, FOREST_TREES,
+                               LOGISTIC_C, LOGISTIC_MAX_ITER, SVM_C)
 from strideflow.models.features import label_index
 from strideflow.models.svm import OneVsOneSVM, OneVsOneSVMModel
 
@@ -52,6 +54,12 @@ def spread(df: DataFrame, n_rows: int | None) -> DataFrame:
     return df.repartition(math.isqrt(n) // 16 + 1, *df.columns).sortWithinPartitions(*df.columns)
 
 
+def bounded_rows(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
+    """About max_rows of the n_rows rows, the same ones whatever their partitioning."""
+    place = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 40))
+    return df.where(place < F.lit(int(max_rows / n_rows * (1 << 40))))
+
+
 def _indexed(train: DataFrame, labels: Sequence[int], label: str,
              n_rows: int | None = None) -> DataFrame:
     return spread(train, n_rows).withColumn(_INDEX, label_index(labels, label))
@@ -61,7 +69,12 @@ def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
                       channels: Sequence[str] = CHANNELS, label: str = "label",
                       prediction: str = "prediction", trees: int = FOREST_TREES,
                       seed: int = FOREST_SEED, max_depth: int = 30,
-                      max_bins: int = 32, n_rows: int | None = None) -> PipelineModel:
+                      max_bins: int = 32, n_rows: int | None = None,
+                      max_rows: int = FOREST_MAX_ROWS) -> PipelineModel:
+    n = train.count() if n_rows is None else n_rows
+    if n > max_rows:
+        train = bounded_rows(train, n, max_rows)
+        n = max_rows
     per_split = str(max(1, math.isqrt(len(channels))))
     forest = RandomForestClassifier(
         featuresCol=_FEATURES, labelCol=_INDEX, predictionCol=_PRED_INDEX,
@@ -70,7 +83,7 @@ def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
         maxMemoryInMB=1024, cacheNodeIds=True)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(channels), outputCol=_FEATURES),
                             forest, _decoder(labels, prediction)])
-    return pipe.fit(_indexed(train, labels, label, n_rows))
+    return pipe.fit(_indexed(train, labels, label, n))
 
 
 def fit_logistic_regression(train: DataFrame, labels: Sequence[int], *,

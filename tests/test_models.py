@@ -152,3 +152,10 @@ def test_train_stage_skips_a_failed_model(spark, sf001):
     assert [r[0] for r in res.summary] == ["logistic_regression"]
     assert "no_such_model" in res.failures
     assert res.left_out == 5          # 4 rows with a NaN channel, 1 with a null label
+
+
+def test_bounded_rows_do_not_depend_on_partitioning(spark):
+    rows = spark.range(20_000).selectExpr("id AS window_id", "cast(id % 3 AS int) AS label")
+    few = {r["window_id"] for r in clf.bounded_rows(rows.repartition(3), 20_000, 4000).collect()}
+    assert few == {r["window_id"] for r in clf.bounded_rows(rows.repartition(7), 20_000, 4000).collect()}
+    assert 3700 < len(few) < 4300
