@@ -1,11 +1,15 @@
 """Passages of test items in documents, exact, edited or paraphrased.
 
-Seeds are the runs of SEED words of the test items that hardly ever occur by chance:
-the product of their words' shares in the whole corpus is RARE at most. This measure
-does not grow when a passage is copied often, so even the most copied items keep their
-seeds. Every document is searched for all seeds, and around seeds of one item on
-neighbouring diagonals the item is aligned with the text by Smith-Waterman. The
-alignment's score, as a share of a perfect copy's, decides.
+Every run of SEED words of a test item is a seed, however common its words are, so
+neither a small corpus nor many copies can hide an item. Every document is searched for
+all seeds, and around seeds of one item on neighbouring diagonals the item is aligned
+with the text by Smith-Waterman, unless the text there lacks too many of the item's
+words to reach the least score. The alignment's score, as a share of a perfect copy's,
+decides.
+
+Half of a short item can be an everyday phrase. A passage that scores less than
+LONG_SCORE words therefore has to hold a telling seed: one of the rarest third of the
+item's own seeds, or one that hardly ever occurs by chance in this corpus.
 
 Test items are broadcast in parts of PART_BYTES text at most; a larger set takes more
 passes over the documents, not more memory. A document is searched inside the task
@@ -28,8 +32,10 @@ from strideflow.llm.frames import read_table
 from strideflow.llm.words import ALPHANUMERIC, hashed_words, ngrams, within
 
 SEED = 3
-#: Greatest product of word shares of a seed.
+#: Product of word shares up to which a seed is telling whatever its rank in the item.
 RARE = 1e-9
+#: Score from which a passage is too long to be an everyday phrase.
+LONG_SCORE = 8
 #: Cost of a word that is replaced, added or left out, against 1 for an equal word.
 EDIT = 0.5
 #: Share of a perfect copy's score from which a passage counts as a copy.
@@ -102,27 +108,28 @@ class Items(NamedTuple):
     bounds: np.ndarray
     owners: np.ndarray
     places: np.ndarray
+    telling: np.ndarray
 
 
 def item_seeds(docs: DataFrame, ids: list, texts: pa.Array) -> Items:
-    """The items with their rare seeds in this corpus."""
+    """The items with their seeds, and which of those are telling in this corpus."""
     words = [found.words[a:b] for found in hashed_words(texts, ALPHANUMERIC)
              for a, b in zip(found.bounds[:-1], found.bounds[1:])]
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]))
     shares = np.log(word_shares(docs, vocabulary))
-    hashes, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
+    hashes, owners, places, telling = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, bool)]
     for i, own in enumerate(words):
         if len(own) >= SEED:
             chance = np.convolve(shares[np.searchsorted(vocabulary, own)], np.ones(SEED), "valid")
-            rare = np.flatnonzero(chance <= np.log(RARE))
-            hashes.append(ngrams(own, SEED)[rare])
-            owners.append(np.full(len(rare), i))
-            places.append(rare)
+            hashes.append(ngrams(own, SEED))
+            owners.append(np.full(len(chance), i))
+            places.append(np.arange(len(chance)))
+            telling.append(chance <= max(np.log(RARE), np.sort(chance)[(len(chance) - 1) // 3]))
     every = np.concatenate(hashes)
     order = np.argsort(every, kind="stable")
     distinct, starts = np.unique(every[order], return_index=True)
     return Items(ids, words, Lookup.of(distinct), np.append(starts, len(every)),
-                 np.concatenate(owners)[order], np.concatenate(places)[order])
+                 np.concatenate(owners)[order], np.concatenate(places)[order], np.concatenate(telling)[order])
 
 
 def passages(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray) -> list[tuple[int, float, int, int]]:
@@ -135,13 +142,18 @@ def passages(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray)
     for i in np.unique(owner):
         item = items.words[i]
         starts = np.unique(diagonal[owner == i])
+        telling = diagonal[(owner == i) & items.telling[every]]
         reach = len(item) // 2 + SEED
         groups = np.split(starts, np.flatnonzero(np.diff(starts) > reach) + 1)
         best = (0.0, 0, 0)
         for group in groups:
             low = max(int(group[0]) - reach, 0)
             window = words[low:int(group[-1]) + len(item) + reach]
+            if np.isin(item, window).sum() < MIN_SCORE * len(item):
+                continue
             score, end = align(item, window)
+            if score < LONG_SCORE and not ((telling >= group[0]) & (telling <= group[-1])).any():
+                continue
             if score / len(item) > best[0]:
                 best = score / len(item), low, end
         if best[0] >= MIN_SCORE:

@@ -73,6 +73,32 @@ def test_benchmark_copies(spark):
     assert contaminated_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_copies_in_a_tiny_corpus(spark):
+    item = "the quick brown fox jumps over the lazy dog near the old river bank"
+    texts = [f"some words before {item} and after", "nothing of the kind stands near the old house", "a third text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert [(r.doc_id, r.score, r.first_word) for r in contaminated_passages(docs, bench).collect()] == [(0, 1.0, 3)]
+
+
+def test_benchmark_item_copied_into_most_rows(spark):
+    draw = random.Random(5)
+    item, other = rare_words(draw, 30), rare_words(draw, 30)
+    texts = [item] * 300 + [edited(draw, item, 4), item[:18], other] + [rare_words(draw, 200) for _ in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(other))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated_passages(docs, bench).collect()}
+    assert found == {(i, 0) for i in range(302)} | {(302, 1)}
+
+
+def test_everyday_half_of_a_short_item_is_no_copy(spark):
+    draw = random.Random(9)
+    texts = [" ".join(["what is the", *rare_words(draw, 50)]) for _ in range(50)] + ["tell me what is the capital of france"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(0, "What is the capital of France?")], "item_id long, text string")
+    assert [r.doc_id for r in contaminated_passages(docs, bench).collect()] == [50]
+
+
 def test_quality_votes_on_held_out_texts(spark):
     draw = random.Random(6)
     rows = [(i, " ".join(f"{w}###" if i % 3 == 0 else w for w in prose(draw, 60)), int(i % 3 > 0)) for i in range(240)]
