@@ -6,12 +6,18 @@ pairs are hashed into BUCKETS places; two multinomials over these places, one of
 trusted texts and one of all texts, give every word and pair a log-likelihood ratio;
 their mean over the document is its score, and a fixed threshold decides.
 
-The counts of all texts come from one aggregation with partial sums, so a source or
-text that holds much of the corpus is no hot key. Only the table of BUCKETS weights
-goes through the driver. Trusted texts are a documented sample of labelled rows.
+Copies and near copies of a text count once in both, so being copied often makes no
+text look untypical of trusted ones. They are found by keys of small samples of their
+word runs: a document counts if it is the first one of every key it has. Every document
+gets a score, counted or not.
+
+All counts come from aggregations with partial sums, so a source or text that holds much
+of the corpus is no hot key. Only the table of BUCKETS weights goes through the driver.
+Trusted texts are a documented sample of labelled rows.
 
 Defined results: a null or empty text has no words, fails the rules and is not kept;
-columns named like a result are replaced; repeated rows each get a result.
+columns named like a result are replaced; repeated rows each get a result. Rows are
+numbered where they are read, so fit the weights on a stored table.
 """
 
 from __future__ import annotations
@@ -28,10 +34,19 @@ BUCKETS = 10_000
 MIN_SCORE = -0.08
 #: Largest number of labelled good documents that stand for trusted text.
 TRUSTED_ROWS = 5000
+#: Keys of a document. Texts that share 80% of their 5-word runs differ in all with probability 0.003.
+COPY_KEYS = 8
 
 _WORD_HASHES = r"transform(array_remove(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), ''), w -> xxhash64(w))"
 _PLACES = f"""concat(transform(hashes, h -> cast(pmod(h, {BUCKETS}) as int)),
     transform(hashes, (h, i) -> cast(pmod(xxhash64(h, get(hashes, i + 1)), {BUCKETS}) as int)))"""
+#: The 32 smallest hashes of a text's 5-word runs are a sample that near copies largely share.
+#: Each key is made of the first three of the sample in an order of its own.
+_COPY_KEYS = f"""flatten(transform(array(slice(sort_array(array_distinct(slice(transform(hashes, (h, i) ->
+        xxhash64(h, get(hashes, i + 1), get(hashes, i + 2), get(hashes, i + 3), get(hashes, i + 4))),
+        1, greatest(size(hashes) - 4, 1)))), 1, 32)), sample ->
+    transform(sequence(1, {COPY_KEYS}), k ->
+        xxhash64(k, slice(sort_array(transform(sample, h -> xxhash64(h, k))), 1, 3)))))"""
 #: Words that stand in a 3-word window found twice or more. Windows are sorted by hash with
 #: their place in the low bits, so equal ones are neighbours; each repeated window then adds
 #: the words that the one before it doesn't cover. Most texts have none and skip the sort.
@@ -77,13 +92,25 @@ def fails_rules() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One document (text, is_trusted) of those that are copies or near copies of each other,
+    a trusted one if there is any."""
+    numbered = docs.withColumn("row", F.monotonically_increasing_id()) \
+        .withColumn("row", F.when(F.col("is_trusted") == 1, -1 - F.col("row")).otherwise(F.col("row")))
+    first = with_word_hashes(numbered).select("row", F.explode_outer(F.expr(_COPY_KEYS)).alias("copy_key")) \
+        .groupBy("copy_key").agg(F.min("row").alias("row")) \
+        .groupBy("row").agg(F.count("*").alias("n")).where(F.col("n") == COPY_KEYS).select("row")
+    return numbered.join(first, "row", "left_semi").drop("row")
+
+
 def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each place between the trusted documents and all documents.
+    """Log-likelihood ratio of each place between the trusted documents and all documents,
+    copies counted once.
 
     trusted has the doc_id of at most TRUSTED_ROWS documents."""
-    flagged = with_word_hashes(docs.select("doc_id", "text")) \
+    flagged = docs.select("doc_id", "text") \
         .join(F.broadcast(trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1))), "doc_id", "left")
-    counts = flagged.select("is_trusted", F.explode(F.expr(_PLACES)).alias("place")) \
+    counts = with_word_hashes(without_copies(flagged.select("text", "is_trusted"))).select("is_trusted", F.explode(F.expr(_PLACES)).alias("place")) \
         .groupBy("place").agg(F.count("*").alias("everywhere"), F.count("is_trusted").alias("in_trusted"))
     rows = {r["place"]: r for r in counts.collect()}  # BUCKETS rows at most
     everywhere = sum(r["everywhere"] for r in rows.values()) + BUCKETS

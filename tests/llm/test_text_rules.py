@@ -1,5 +1,6 @@
 """Quality rules, secrets, licenses and page text on small texts made up for these tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -31,6 +32,26 @@ def test_rule_counts_and_verdict(spark):
     assert good.columns == docs.columns and sorted(r.doc_id for r in good.collect()) == [0, 7]
 
 
+def test_copies_do_not_lower_the_score_of_a_text(spark):
+    draw = random.Random(2)
+
+    def prose():
+        return [f"w{draw.randrange(2000)}" for _ in range(200)]
+
+    clean, near = prose(), prose()
+    texts = [prose() for _ in range(200)] + [clean] * 100
+    for i in range(100):
+        texts.append([*near])
+        texts[-1][draw.randrange(200)] = f"new{i}"
+    docs = spark.createDataFrame([(i, " ".join(t), "") for i, t in enumerate(texts)], DOCS)
+    once = docs.where("doc_id <= 200 OR doc_id = 300")
+    trusted = docs.where("doc_id < 100")
+    with_copies, alone = ({r.doc_id: r.quality_score for r in add_verdict(docs, likelihood_weights(d, trusted)).collect()}
+                          for d in (docs, once))
+    assert len(with_copies) == 400
+    assert max(abs(with_copies[i] - alone[i]) for i in alone) < 0.02
+
+
 def test_secret_positions_and_masking(spark):
     # Invented credentials.
     texts = {1: 'é password = "hunter22x" end', 2: "token=abc API_KEY: abcdef123", 3: "AKIA" + "Q7" * 8 + " AKIA123",
