@@ -5,7 +5,8 @@ it. Per path the text length and the punctuation of its blocks are summed and se
 against the number of blocks. These ratios are smoothed with those of the element
 that encloses the path, fused into one score, and compared with a share of the
 page's best score. Paths below the element that holds nearly all text of the chosen
-paths belong to the article too, so its headings and short lists stay. Elements that
+paths belong to the article too, so its headings and short lists stay. If only the page's
+body holds it all, everything between its first and last block does. Elements that
 name themselves as something else (menus, forms, adverts, comments) are left out first.
 
 Defined results: a null or empty page, or one without text, gives an empty text;
@@ -112,8 +113,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
-    """The paths that hold the article."""
+def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[set[tuple[str, ...]], bool]:
+    """The paths that hold the article, and whether it has an element of its own."""
     paths: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
     for path, text, linked in blocks:
         sums = paths[path]
@@ -136,16 +137,20 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[s
             held[path[:depth]] += paths[path][0]
     total = sum(paths[p][0] for p in chosen)
     article = max((p for p, n in held.items() if n >= ARTICLE_SHARE * total), key=len, default=())
-    if article and article[-1].split(".")[0] not in ("html", "body"):
+    has_element = bool(article) and article[-1].split(".")[0] not in ("html", "body")
+    if has_element:
         chosen |= {p for p in paths if p[:len(article)] == article}
-    return chosen
+    return chosen, has_element
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, one a line."""
     blocks = text_blocks(page or "")
-    chosen = content_paths(blocks)
-    return "\n".join(text for path, text, _ in blocks if path in chosen)
+    chosen, has_element = content_paths(blocks)
+    places = [i for i, (path, _, _) in enumerate(blocks) if path in chosen]
+    if places and not has_element:
+        places = range(places[0], places[-1] + 1)
+    return "\n".join(blocks[i][1] for i in places)
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", drop: tuple[str, ...] = ()) -> DataFrame:

@@ -85,3 +85,11 @@ def test_main_text(spark):
     assert main_text(None) == main_text("<p>") == main_text("") == ""
     pages = spark.createDataFrame([(1, page, "x"), (None, None, None)], "page_id long, html string, text string")
     assert sorted((r.n_chars, r.text) for r in extract_main_text(pages).collect()) == [(0, ""), (len(want), want)]
+
+
+def test_main_text_directly_in_body():
+    paragraph = "A long paragraph, with text; it goes on, and ends here. " * 7
+    page = f"""<html><body><nav>Menu</nav>{f"<p>{paragraph}</p>" * 5}<ul><li>first<li>second</ul>
+      <div class="advert">Buy</div><table><tr><td>one<td>two</table>{f"<p>{paragraph}</p>" * 5}<footer>Nobody</footer>"""
+    own = [paragraph.strip()] * 5
+    assert main_text(page).split("\n") == [*own, "first", "second", "one", "two", *own]
