@@ -74,6 +74,24 @@ def test_license_spans(spark):
     assert {(r.doc_id, r.label) for r in rows if not r.is_phrase} == {(4, "gpl-3")}
 
 
+def test_license_headers_with_edited_words(spark):
+    gnu = """This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public
+      License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version."""
+    texts = {
+        "gpl-3": gnu.format("program", "", 3), "gpl-2": gnu.format("tool", "", 2).replace("any later", "a later"),
+        "lgpl": gnu.format("library", "Lesser ", "2.1"), "agpl": gnu.format("server", "Affero ", 3),
+        "isc": """Permission to use, copy, modify, and/or distribute this program for any purpose with or without fee is hereby
+          granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "apache-2": """you may not use these files except in compliance with the License. You may obtain a copy of the License at
+          http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed
+          under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+        "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+          distributed with this program, You can obtain one at https://mozilla.org/MPL/2.0/."""}
+    docs = spark.createDataFrame([*texts.items()], "doc_id string, text string")
+    found = license_spans(docs).where("label IS NOT NULL").select("doc_id", "label").distinct().collect()
+    assert sorted(map(tuple, found)) == sorted((name, name) for name in texts)
+
+
 def test_main_text(spark):
     page = """<body class="has-sidebar"><nav><a href=x>One</a></nav><div class="menu"><a href=x>Two</a> <a href=y>Three</a></div>
       <div class="content"><h2>Title</h2><p>A long &amp; winding paragraph, with text; it goes on, and ends.
