@@ -1,8 +1,8 @@
 r"""Secrets in documents, found through an inverted index of trigrams.
 
-From every rule's pattern a Boolean trigram query is derived: each word that the
-pattern cannot match without (``literals``) asks for all of its trigrams, and one of
-the words is enough. The index holds a posting (trigram, text) for every trigram that
+Every rule lists the words of which its pattern needs one (``literals``). They make a
+Boolean trigram query: each word asks for all of its trigrams, and one of the words is
+enough. The index holds a posting (trigram, text) for every trigram that
 some query asks for. Per text the postings are intersected, and only texts that
 satisfy a rule's query are searched with its pattern. Rules without a word of three
 letters or more have no mandatory trigram and scan every text.
