@@ -8,6 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -65,3 +66,15 @@ def by_unit(compute: Callable[[pa.Table], pa.RecordBatch]) -> Callable:
 def vocabulary_file(name: str) -> str:
     """A file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def join_few(table: DataFrame, few: DataFrame, on: str, how: str, salts: int = 16) -> DataFrame:
+    """Join a table to one with a single row per key.
+
+    The small side is copied once per salt, so the rows of a key that holds a large share
+    of the table are dealt out over that many tasks.
+    """
+    rest = [c for c in table.columns if c != on]
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = table.withColumn("_salt", F.pmod(F.xxhash64(*rest), F.lit(salts)).cast("int"))
+    return salted.join(copies, [on, "_salt"], how).drop("_salt")
