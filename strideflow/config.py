@@ -31,3 +31,8 @@ ORDINAL_BLOCK = 1 << 22
 BROADCAST_MAX_FILES = 2_000_000
 # Labelled rows that a random forest is fitted on, at most.
 FOREST_MAX_ROWS = 2_000_000
+
+# The loggers take a line every 20 ms.
+LINE_MICROS = 20_000
+# Lines per chunk when the recording clock is joined; the chunk is the unit of parallelism.
+CLOCK_CHUNK = 1 << 20

@@ -62,3 +62,13 @@ def read_model_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "model_specs")
     return df.select(F.col("model").cast("string"), F.col("model_order").cast("int"),
                      F.col("family").cast("string"))
+
+
+def read_clock_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, "clock_blocks")
+    return df.select(F.col("file_id").cast("long"), F.col("first_line").cast("long"), F.col("started_at"))
+
+
+def read_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, "label_codes")
+    return df.select(F.col("label").cast("int"), F.col("activity").cast("string"))

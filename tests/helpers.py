@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ("recording_files", "samples", "feature_windows", "scored_windows", "label_codes",
-          "model_specs")
+          "model_specs", "clock_blocks")
 
 
 def duck(data_dir: str):
