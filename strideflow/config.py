@@ -36,3 +36,8 @@ FOREST_MAX_ROWS = 2_000_000
 LINE_MICROS = 20_000
 # Lines per chunk when the recording clock is joined; the chunk is the unit of parallelism.
 CLOCK_CHUNK = 1 << 20
+
+# Rows of the sample that the SVM's search starts from, at most; they fit in the driver.
+SVM_START_ROWS = 50_000
+# Folds whose held-out margins calibrate the SVM's probabilities.
+SVM_FOLDS = 5

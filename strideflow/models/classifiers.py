@@ -43,15 +43,14 @@ def _decoder(labels: Sequence[int], prediction: str) -> SQLTransformer:
         f"AS {prediction} FROM __THIS__"))
 
 
-def spread(df: DataFrame, n_rows: int | None) -> DataFrame:
+def spread(df: DataFrame, n_rows: int) -> DataFrame:
     """Deal training rows out by their values, sorted, to a number of partitions that depends
     on their count alone.
 
     A seeded fit draws its samples per partition, so the same rows give the same model
     whatever the input's partitioning or the number of cores.
     """
-    n = df.count() if n_rows is None else n_rows
-    return df.repartition(math.isqrt(n) // 16 + 1, *df.columns).sortWithinPartitions(*df.columns)
+    return df.repartition(math.isqrt(n_rows) // 16 + 1, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def bounded_rows(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
@@ -60,11 +59,6 @@ def bounded_rows(df: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
     return df.where(place < F.lit(int(max_rows / n_rows * (1 << 40))))
 
 
-def _indexed(train: DataFrame, labels: Sequence[int], label: str,
-             n_rows: int | None = None) -> DataFrame:
-    return spread(train, n_rows).withColumn(_INDEX, label_index(labels, label))
-
-
 def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
                       channels: Sequence[str] = CHANNELS, label: str = "label",
                       prediction: str = "prediction", trees: int = FOREST_TREES,
@@ -83,7 +77,7 @@ def fit_random_forest(train: DataFrame, labels: Sequence[int], *,
         maxMemoryInMB=1024, cacheNodeIds=True)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(channels), outputCol=_FEATURES),
                             forest, _decoder(labels, prediction)])
-    return pipe.fit(_indexed(train, labels, label, n))
+    return pipe.fit(spread(train, n).withColumn(_INDEX, label_index(labels, label)))
 
 
 def fit_logistic_regression(train: DataFrame, labels: Sequence[int], *,
@@ -99,17 +93,16 @@ def fit_logistic_regression(train: DataFrame, labels: Sequence[int], *,
         fitIntercept=True, maxIter=max_iter, tol=tol)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(channels), outputCol=_FEATURES),
                             logistic, _decoder(labels, prediction)])
-    # L-BFGS runs one small job per iteration; spreading few rows only adds tasks.
-    return pipe.fit(_indexed(train, labels, label))
+    # L-BFGS draws no samples, so the rows need not be spread.
+    return pipe.fit(train.withColumn(_INDEX, label_index(labels, label)))
 
 
 def fit_linear_svm(train: DataFrame, *, channels: Sequence[str] = CHANNELS,
                    label: str = "label", prediction: str = "prediction", C: float = SVM_C,
-                   calibrate: bool = False, probability: str = "",
-                   n_rows: int | None = None) -> PipelineModel:
+                   calibrate: bool = False, probability: str = "") -> PipelineModel:
     svm = OneVsOneSVM(featureCols=list(channels), labelCol=label, predictionCol=prediction,
                       C=C, calibrate=calibrate, probabilityCol=probability)
-    return Pipeline(stages=[svm]).fit(spread(train, n_rows))
+    return Pipeline(stages=[svm]).fit(train)
 
 
 def fit_named(name: str, train: DataFrame, labels: Sequence[int], *,
@@ -128,7 +121,7 @@ def fit_named(name: str, train: DataFrame, labels: Sequence[int], *,
     if name == "svm":
         if s.get("kernel", "linear") != "linear":
             raise ValueError(f"only the linear SVM is offered, not {s['kernel']!r}")
-        return fit_linear_svm(train, channels=channels, C=s.get("C", SVM_C), n_rows=n_rows)
+        return fit_linear_svm(train, channels=channels, C=s.get("C", SVM_C))
     raise ValueError(f"unknown model {name!r}")
 
 

@@ -8,6 +8,7 @@ from strideflow.config import CHANNELS
 from strideflow.models import classifiers as clf
 from strideflow.models.features import class_labels, valid_rows
 from strideflow.models.store import load_models, save_model
+from strideflow.models.svm import OneVsOneSVM, couple
 from strideflow.operators.sampling import stratified_split
 from strideflow.plans import stages
 from strideflow.sources import tables as tb
@@ -92,6 +93,27 @@ def test_svm_pairs_match_brute_force(valid):
         assert abs(row["objective"] - obj) <= 1e-2 * obj
 
 
+def test_svm_start_sample_does_not_change_the_optimum(valid):
+    fits = [OneVsOneSVM(startRows=n, calibrate=False).fit(valid).pair_table() for n in (60, 100_000)]
+    for few, all_rows in zip(*fits):
+        assert few["objective"] == pytest.approx(all_rows["objective"], rel=1e-6)
+        assert few["weights"] == pytest.approx(all_rows["weights"], rel=1e-3, abs=1e-3)
+
+
+def test_coupling_solves_its_quadratic_problem():
+    draw = np.random.default_rng(1)
+    r = draw.uniform(0.02, 0.98, (200, 4, 4))
+    for i in range(4):
+        for j in range(i):
+            r[:, i, j] = 1 - r[:, j, i]
+    p = couple(r)
+    for row, own in zip(p, r):
+        q = np.array([[sum(own[j, i] ** 2 for j in range(4) if j != i) if i == t else -own[i, t] * own[t, i]
+                       for t in range(4)] for i in range(4)])
+        best = np.linalg.solve(q, np.ones(4))
+        assert np.allclose(row, best / best.sum(), atol=1e-8)
+
+
 def test_svm_vote_ties_go_to_smallest_label(spark):
     from strideflow.models.svm import OneVsOneSVMModel
     # Three pairs whose votes form a cycle: every class gets one vote.
@@ -111,7 +133,7 @@ def test_accuracy_floors_and_label_codes(sides):
         model = clf.fit_named(name, train, labels, n_rows=n)
         scored = clf.predict(model, test)
         assert {r[0] for r in scored.select("prediction").distinct().collect()} <= set(labels)
-        assert accuracy(scored) >= 0.80, name
+        assert accuracy(scored) >= 0.85, name
 
 
 def test_svm_probabilities_are_a_distribution(sides):
