@@ -34,13 +34,15 @@ def majority_label(label: str, count: str) -> Column:
 
 def aggregate_windows(df: DataFrame, keys: Sequence[str], *, size: int = WINDOW_SIZE,
                       channels: Sequence[str] = CHANNELS, label: str = "label",
-                      extra_sums: Sequence[str] = (), keep_partial: bool = False) -> DataFrame:
+                      extra_sums: Sequence[str] = (), keep_partial: bool = False,
+                      label_lines: bool = False) -> DataFrame:
     """Reduce rows that carry window ``keys`` to one row per complete window.
 
     Channel values must already be null where missing. ``extra_sums`` are
     integer columns summed per window (returned under the same names). With
     ``keep_partial`` incomplete windows stay, and ``rows`` counts each window's
-    lines.
+    lines. With ``label_lines`` a column of that name holds (label, n) for every
+    label in the window, so that lines can be counted by label from the windows.
     """
     keys = list(keys)
     per_label = df.groupBy(*keys, label).agg(
@@ -52,7 +54,8 @@ def aggregate_windows(df: DataFrame, keys: Sequence[str], *, size: int = WINDOW_
         F.sum("_w_n").alias("_w_rows"),
         *[F.try_divide(F.sum(f"_w_s_{c}"), F.sum(f"_w_k_{c}")).alias(c) for c in channels],
         majority_label(label, "_w_n").alias(label),
-        *[F.sum(f"_w_x_{c}").alias(c) for c in extra_sums])
+        *[F.sum(f"_w_x_{c}").alias(c) for c in extra_sums],
+        *([F.collect_list(F.struct(label, F.col("_w_n").alias("n"))).alias("label_lines")] if label_lines else []))
     if keep_partial:
         return per_window.withColumnRenamed("_w_rows", "rows")
     return per_window.where(F.col("_w_rows") == size).drop("_w_rows")

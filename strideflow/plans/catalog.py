@@ -62,10 +62,10 @@ def _evaluation(spark, data_dir, with_specs=False) -> Evaluation:
 
 # Recordings
 
-def _quarantine(spark: SparkSession, files: DataFrame, samples: DataFrame) -> str:
+def _quarantine(spark: SparkSession, skipped: DataFrame) -> str:
     """Write the list of skipped files into a new folder and log how many there are."""
     path = f"{new_run_dir(spark, 'quarantine')}/skipped_files"
-    write_json_records(rec.skipped_files(files, samples), path)
+    write_json_records(skipped, path)
     n = spark.read.schema(SKIPPED_SCHEMA).json(path).count()
     log.info("%d listed recording files skipped; list at %s", n, path)
     return path
@@ -77,16 +77,17 @@ SKIPPED_SCHEMA = ("file_id long, file_name string, list_pos long, reason string,
 
 def scan_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered sample lines of the loadable recording files."""
-    files, samples, listed = _recordings(spark, data_dir)
-    rec.require_loaded(files, samples)
-    _quarantine(spark, files, samples)
-    return rec.scan_recordings(files, samples, listed_files=listed)
+    samples = tb.read_samples(spark, data_dir)
+    checked = rec.CheckedFiles(tb.read_recording_files(spark, data_dir), samples)
+    checked.require_loaded()
+    _quarantine(spark, checked.skipped())
+    return rec.scan_recordings(checked, samples)
 
 
 def skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine list, written as JSON records and read back."""
-    files, samples, _ = _recordings(spark, data_dir)
-    return spark.read.schema(SKIPPED_SCHEMA).json(_quarantine(spark, files, samples))
+    checked = rec.CheckedFiles(tb.read_recording_files(spark, data_dir), tb.read_samples(spark, data_dir))
+    return spark.read.schema(SKIPPED_SCHEMA).json(_quarantine(spark, checked.skipped()))
 
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +125,10 @@ def subject_label_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after each preprocessing step, from one stored window table."""
-    files, samples, listed = _recordings(spark, data_dir)
-    loaded = rec.loaded_files(files, samples).count()
+    samples = tb.read_samples(spark, data_dir)
+    checked = rec.CheckedFiles(tb.read_recording_files(spark, data_dir), samples)
     folder = new_run_dir(spark, "stage_counts")
-    stages._windows_with_rows(files, samples, WINDOW_SIZE, listed).write.parquet(
-        f"{folder}/windows")
+    stages.windows_with_rows(checked, samples, WINDOW_SIZE).write.parquet(f"{folder}/windows")
     stored = spark.read.parquet(f"{folder}/windows")
     sizes = stored.agg(F.sum("rows").alias("lines"),
                        F.sum((F.col("rows") == WINDOW_SIZE).cast("long")).alias("w")).first()
@@ -137,7 +137,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n")).collect()}
     k = len(per_label)
     m = min(per_label.values()) if per_label else 0
-    rows = [("files_listed", listed), ("files_loaded", loaded),
+    rows = [("files_listed", checked.listed), ("files_loaded", checked.loaded_count),
             ("lines", int(sizes["lines"] or 0)), ("windows", int(sizes["w"] or 0)),
             ("filtered", sum(per_label.values())), ("balanced", k * m)]
     split = profile.split_sizes(k * m, k, m)

@@ -87,7 +87,7 @@ def run_stages(spark: SparkSession, files: DataFrame, samples: DataFrame, specs:
         res = guarded("preprocess", lambda: st.preprocess(spark, files, samples, folder, params))
         feats = read_feature_csv(spark, res.features_path)
         m = {"features": res.features_path, "output": content_hash(feats),
-             "counts": res.counts}
+             "counts": res.counts, "metrics": res.metrics_path}
         write_manifest(spark, root, "preprocess", fp, m)
         actions.append(("preprocess", "ran"))
     out["preprocess"] = m
@@ -105,7 +105,8 @@ def run_stages(spark: SparkSession, files: DataFrame, samples: DataFrame, specs:
         folder = attempt("train")
         res = guarded("train", lambda: st.train(spark, features, specs, folder, params))
         t = {"split": res.split_path, "models": res.models_dir, "summary": res.summary,
-             "failures": res.failures, "output": _digest(fp, sorted(res.failures)), "left_out": res.left_out}
+             "failures": res.failures, "output": _digest(fp, sorted(res.failures)), "left_out": res.left_out,
+             "metrics": res.metrics_path}
         write_manifest(spark, root, "train", fp, t)
         actions.append(("train", "ran"))
     out["train"] = t

@@ -58,54 +58,54 @@ class PreprocessResult:
     windows_path: str
     counts: dict
     class_counts: list
+    metrics_path: str
 
 
-def _windows_with_rows(files: DataFrame, samples: DataFrame, size: int,
-                       listed: int) -> DataFrame:
-    lines = rec.ordered_lines(files, samples, listed_files=listed)
-    keyed = lines.withColumn("window_id", window_index("ordinal", size))
-    return aggregate_windows(keyed, ["window_id"], size=size, keep_partial=True)
+def windows_with_rows(files: rec.CheckedFiles, samples: DataFrame, size: int) -> DataFrame:
+    """Complete and partial windows with the number of their lines, in all and by label."""
+    keyed = rec.ordered_lines(files, samples).withColumn("window_id", window_index("ordinal", size))
+    return aggregate_windows(keyed, ["window_id"], size=size, keep_partial=True, label_lines=True)
+
+
+def _by_label(df: DataFrame) -> list[tuple[int | None, int]]:
+    """(label, sum of n) pairs, one per class."""
+    return [(r["label"], int(r["n"])) for r in df.groupBy("label").agg(F.sum("n").alias("n")).orderBy("label").collect()]
 
 
 def preprocess(spark: SparkSession, files: DataFrame, samples: DataFrame, out_dir: str,
                params: Params = Params()) -> PreprocessResult:
     """Load the good files, cut windows, keep the selected labels, balance, write."""
-    listed = files.count()
-    loaded = rec.require_loaded(files, samples)
-    write_json_records(rec.skipped_files(files, samples), f"{out_dir}/skipped_files")
+    checked = rec.CheckedFiles(files, samples)
+    loaded = checked.require_loaded()
+    write_json_records(checked.skipped(), f"{out_dir}/skipped_files")
 
     # All windows with their line counts, written once: later steps read this.
-    all_windows = _windows_with_rows(files, samples, params.window_size, listed)
-    all_windows.write.parquet(f"{out_dir}/windows")
+    windows_with_rows(checked, samples, params.window_size).write.parquet(f"{out_dir}/windows")
     stored = spark.read.parquet(f"{out_dir}/windows")
-    windows = stored.where(F.col("rows") == params.window_size).drop("rows")
+    windows = stored.where(F.col("rows") == params.window_size).drop("rows", "label_lines")
     filtered = filter_labels(windows, params.selected_labels)
     balanced = undersample(filtered, seed=params.undersampling_seed,
                            enabled=params.undersampling)
     write_feature_csv(balanced, f"{out_dir}/features")
 
     features = read_feature_csv(spark, f"{out_dir}/features")
-    sizes = stored.agg(F.sum("rows").alias("lines"),
-                       F.sum((F.col("rows") == params.window_size).cast("long")).alias("windows"),
-                       ).first()
-    per_label = {r["label"]: r["n"] for r in filtered.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    counts = {"files_listed": listed, "files_loaded": loaded,
-              "lines": int(sizes["lines"] or 0), "windows": int(sizes["windows"] or 0),
-              "filtered": int(sum(per_label.values())), "balanced": features.count()}
-    class_rows = [("filtered", int(k), int(v)) for k, v in sorted(per_label.items())]
-    class_rows += [("balanced", int(r["label"]), int(r["n"])) for r in features.groupBy(
-        "label").agg(F.count(F.lit(1)).alias("n")).orderBy("label").collect()]
+    one = F.lit(1).alias("n")
+    per_stage = {"lines": _by_label(stored.select(F.inline("label_lines"))),
+                 "windows": _by_label(windows.select("label", one))}
+    per_stage["filtered"] = [(k, n) for k, n in per_stage["windows"] if k in params.selected_labels]
+    per_stage["balanced"] = _by_label(features.select("label", one))
+    counts = {"files_listed": checked.listed, "files_loaded": loaded,
+              **{stage: sum(n for _, n in rows) for stage, rows in per_stage.items()}}
+    class_rows = [(stage, k, n) for stage, rows in per_stage.items() for k, n in rows]
     metrics = [("data_preprocessing", "raw_data_size", float(counts["lines"])),
                ("data_preprocessing", "processed_data_size", float(counts["balanced"]))]
-    metrics += [("data_preprocessing", f"class_{lab}_count", float(n))
-                for stage, lab, n in class_rows if stage == "balanced"]
+    metrics += [("data_preprocessing", f"class_{lab}_count", float(n)) for lab, n in per_stage["balanced"]]
     write_json_records(profile.count_rows(spark, list(counts.items())), f"{out_dir}/stage_counts")
     write_json_records(spark.createDataFrame(class_rows, "stage string, label int, n long"),
                        f"{out_dir}/class_counts")
     write_json_records(spark.createDataFrame(metrics, "run string, metric string, value double"),
                        f"{out_dir}/run_metrics")
-    return PreprocessResult(f"{out_dir}/features", f"{out_dir}/windows", counts, class_rows)
+    return PreprocessResult(f"{out_dir}/features", f"{out_dir}/windows", counts, class_rows, f"{out_dir}/run_metrics")
 
 
 @dataclass
@@ -115,6 +115,7 @@ class TrainResult:
     models_dir: str
     failures: dict
     left_out: int
+    metrics_path: str
 
 
 class AllModelsFailed(RuntimeError):
@@ -195,7 +196,7 @@ def train(spark: SparkSession, features: DataFrame, specs: DataFrame, out_dir: s
     write_json_records(evaluation.run_metrics().unionByName(sizes), f"{out_dir}/run_metrics")
     counts = [("left_out", left_out), ("train_rows", n_train), ("test_rows", n_test)]
     write_json_records(profile.count_rows(spark, counts), f"{out_dir}/row_counts")
-    return TrainResult(summary, split_path, models_dir, failures, left_out)
+    return TrainResult(summary, split_path, models_dir, failures, left_out, f"{out_dir}/run_metrics")
 
 
 @dataclass

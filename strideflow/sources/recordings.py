@@ -39,6 +39,39 @@ def file_status(files: DataFrame, samples: DataFrame) -> DataFrame:
     return status.withColumn("reason", reason).withColumn("loaded", F.col("reason").isNull())
 
 
+class CheckedFiles:
+    """The file list with each file's status, found in one scan of the sample lines.
+
+    The status table is checkpointed, so that the list of skipped files, the number of
+    loaded ones and the join with their lines all read the same small table.
+    """
+
+    def __init__(self, files: DataFrame, samples: DataFrame):
+        shared_dir(files.sparkSession)
+        self.status = file_status(files, samples).checkpoint(eager=True)
+        self.listed, self.loaded_count = self.status.agg(
+            F.count("*"), F.count_if("loaded")).first()
+
+    def require_loaded(self) -> int:
+        """The number of loaded files; fail when there is none."""
+        if not self.loaded_count:
+            raise NoFileLoaded("none of the listed recording files can be loaded")
+        return self.loaded_count
+
+    def loaded(self) -> DataFrame:
+        """(file_id, subject_id, list_pos), broadcast if the file list is short enough."""
+        table = self.status.where("loaded").select("file_id", "subject_id", "list_pos")
+        return F.broadcast(table) if self.listed <= BROADCAST_MAX_FILES else table
+
+    def skipped(self) -> DataFrame:
+        """Quarantine list: every listed file that is not loaded, and why."""
+        return self.status.where(~F.col("loaded")).select(
+            "file_id", "file_name", "list_pos", "reason",
+            F.when(F.col("reason") == "malformed", F.col("first_bad_line")).alias("first_bad_line"),
+            F.when(F.col("reason") == "malformed", F.col("bad_lines"))
+            .otherwise(F.lit(0)).cast("long").alias("bad_lines"))
+
+
 def loaded_files(files: DataFrame, samples: DataFrame) -> DataFrame:
     """(file_id, subject_id, list_pos) of the files whose lines are used."""
     bad = samples.where(F.col("surplus").isNotNull()).select("file_id")
@@ -46,16 +79,6 @@ def loaded_files(files: DataFrame, samples: DataFrame) -> DataFrame:
     return arrived.join(bad, "file_id", "left_anti").select("file_id", "subject_id", "list_pos")
 
 
-def skipped_files(files: DataFrame, samples: DataFrame) -> DataFrame:
-    """Quarantine list: every listed file that is not loaded, and why."""
-    status = file_status(files, samples).where(~F.col("loaded"))
-    return status.select(
-        "file_id", "file_name", "list_pos", "reason",
-        F.when(F.col("reason") == "malformed", F.col("first_bad_line")).alias("first_bad_line"),
-        F.when(F.col("reason") == "malformed", F.col("bad_lines"))
-        .otherwise(F.lit(0)).cast("long").alias("bad_lines"))
-
-
 def header_check(files: DataFrame, expected=EXPECTED_HEADER,
                  optional=OPTIONAL_COLUMNS) -> DataFrame:
     """Compare each arrived file's header with the expected column list."""
@@ -109,28 +132,21 @@ def _file_side(files_loaded: DataFrame, listed_files: int | None) -> DataFrame:
     return files_loaded
 
 
-def loaded_lines(files: DataFrame, samples: DataFrame, *, columns=None,
+def loaded_lines(files: DataFrame | CheckedFiles, samples: DataFrame, *, columns=None,
                  listed_files: int | None = None) -> DataFrame:
     """Sample lines of loaded files, with the file's list_pos, NaN as null.
 
     Copies are not removed here; the ordinal does that in its own shuffle.
     """
     cols = list(columns) if columns is not None else [*CHANNELS, "label"]
-    loaded = _file_side(loaded_files(files, samples), listed_files)
+    loaded = files.loaded() if isinstance(files, CheckedFiles) else _file_side(
+        loaded_files(files, samples), listed_files)
     lines = samples.select("file_id", "line_no", *cols).join(loaded, "file_id", "inner")
     return lines.select("subject_id", "file_id", "list_pos", "line_no",
                         *[nan_to_null(c).alias(c) if c in CHANNELS else F.col(c) for c in cols])
 
 
-def require_loaded(files: DataFrame, samples: DataFrame) -> int:
-    """Count the loaded files; fail when there is none."""
-    n = loaded_files(files, samples).count()
-    if n == 0:
-        raise NoFileLoaded("none of the listed recording files can be loaded")
-    return n
-
-
-def ordered_lines(files: DataFrame, samples: DataFrame, *, partition_by=(),
+def ordered_lines(files: DataFrame | CheckedFiles, samples: DataFrame, *, partition_by=(),
                   name: str = "ordinal", first_flag: str | None = None,
                   listed_files: int | None = None, columns=None) -> DataFrame:
     """Distinct lines of loaded files numbered by list_pos, then line_no.
@@ -142,7 +158,7 @@ def ordered_lines(files: DataFrame, samples: DataFrame, *, partition_by=(),
                         name=name, distinct=True, first_flag=first_flag)
 
 
-def scan_recordings(files: DataFrame, samples: DataFrame, *,
+def scan_recordings(files: DataFrame | CheckedFiles, samples: DataFrame, *,
                     listed_files: int | None = None) -> DataFrame:
     """The ordered table of sample lines of every loaded file."""
     out = ordered_lines(files, samples, listed_files=listed_files)

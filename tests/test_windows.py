@@ -78,7 +78,7 @@ def test_copies_count_once_and_bad_files_are_skipped(spark):
     samples = samples_df(spark, good + copies + bad)
     lines = rec.ordered_lines(files, samples)
     assert lines.count() == 8
-    skipped = {r["file_id"]: r for r in rec.skipped_files(files, samples).collect()}
+    skipped = {r["file_id"]: r for r in rec.CheckedFiles(files, samples).skipped().collect()}
     assert skipped[2]["reason"] == "absent" and skipped[2]["bad_lines"] == 0
     assert skipped[3]["reason"] == "malformed" and skipped[3]["first_bad_line"] == 5
     assert 1 not in skipped
@@ -88,7 +88,7 @@ def test_no_loaded_file_is_an_error(spark):
     files = files_df(spark, [(1, 1, 0, False)])
     samples = samples_df(spark, [(1, 2, 1, 1.0, 1, "x")])
     with pytest.raises(rec.NoFileLoaded):
-        rec.require_loaded(files, samples)
+        rec.CheckedFiles(files, samples).require_loaded()
 
 
 @pytest.mark.parametrize("block", [3, 1 << 22])
