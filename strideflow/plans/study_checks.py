@@ -1,4 +1,4 @@
-"""Checks around a study: late uploads, model comparison, and splits by person."""
+"""Jobs around a study: late uploads, model comparison, splits by person, and withdrawals."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from strideflow.config import CHANNELS, SELECTED_LABELS
 from strideflow.operators.windows import label_purity
 from strideflow.plans import catalog
 from strideflow.sources import recordings, tables
+from strideflow.sources.study_store import StudyStore
 from strideflow.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -86,3 +87,22 @@ def subject_holdout_split(spark: SparkSession, data_dir: str, test_share: float
         .select("subject_id", "window_no", "label", F.when(F.col("is_test"), "test").otherwise("train").alias("split")) \
         .write.parquet(f"{path}/split")
     return spark.read.parquet(f"{path}/split")
+
+
+def withdraw_subject(spark: SparkSession, data_dir: str, subject_id: int | None = None) -> DataFrame:
+    """Store the recordings and their windows, then remove one person from every stored table.
+
+    Without a subject_id it is the person with the most stored lines, the smallest id on a tie.
+    Later deliveries of that person are refused.
+    """
+    contents = {"recording_files": (tables.read_recording_files(spark, data_dir), ["file_id"]),
+                "samples": (tables.read_samples(spark, data_dir), ["file_id", "line_no"]),
+                "windows": (catalog.window_features_per_subject(spark, data_dir), ["subject_id", "window_no"])}
+    store = StudyStore(spark, new_run_dir(spark, "study"), {
+        name: (keys, ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)) for name, (df, keys) in contents.items()})
+    for name, (df, _) in contents.items():
+        store.deliver(name, df)
+    if subject_id is None:
+        lines = store.tables["samples"].rows().groupBy("subject_id").count()
+        subject_id = lines.orderBy(F.desc("count"), "subject_id").first()["subject_id"]
+    return spark.createDataFrame(store.withdraw(subject_id), "table_name string, rows_before long, removed long, rows_after long")
