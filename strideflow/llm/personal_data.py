@@ -222,11 +222,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and places of the personal data in its text."""
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)],
+        *[_count("known", k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)],
         F.sha2(_listed(F.col("known")), 256).alias("base_sha256"),
         _listed(F.array_sort(F.concat("known", "learned"))).alias("spans"))

@@ -2,10 +2,11 @@
 
 All addresses and numbers here are made up for the test."""
 
+import hashlib
 import random
 import re
 
-from strideflow.llm.personal_data import KINDS, find_personal_data, known_forms, luhn
+from strideflow.llm.personal_data import KINDS, document_personal_data, find_personal_data, known_forms, luhn
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -64,5 +65,17 @@ def test_context_finds_numbers_without_a_known_form(spark):
     assert sum(n for *_, n in got) == 30
 
 
+def test_report_per_document_equals_the_plain_patterns(spark, tmp_path):
+    draw = random.Random(9)
+    texts = {i: "".join(draw.choices(PARTS, k=12)) for i in range(300)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in document_personal_data(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[r.doc_id])
+        listed = ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in range(4)]
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(r.spans.split(","))
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
