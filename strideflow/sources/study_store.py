@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 #: Buckets of people per table.
-BUCKETS = 64
+BUCKETS = 32
 _BUCKET = "_bucket"
 
 
@@ -76,8 +76,11 @@ class StudyTable:
         """Write rows that have a bucket column; the new folder of each bucket."""
         base = f"{self.path}/rows-{uuid.uuid4().hex[:12]}"
         rows.hint("rebalance", F.col(_BUCKET)).write.partitionBy(_BUCKET).parquet(base)
-        found = {str(r[0]): f"{base}/{_BUCKET}={r[0]}" for r in self.spark.read.parquet(base).select(_BUCKET).distinct().collect()} \
-            if rows_written(self.spark, base) else {}
+        try:
+            files = self.spark.read.schema(self.schema).parquet(base).inputFiles()
+        except AnalysisException:  # there was no row
+            files = []
+        found = {path.rsplit("=", 1)[1]: path for path in {f.rsplit("/", 1)[0] for f in files}}
         self._written.update(found.values())
         return found
 
@@ -101,9 +104,10 @@ class StudyTable:
         bucket = str(self.spark.createDataFrame([(subject_id,)], "subject_id long").select(bucket_of()).first()[0])
         valid = self.folders()
         old = valid.get(bucket, [])
-        if self._read(old).where(F.col("subject_id") == subject_id).isEmpty():
+        stored = self._read(old)
+        if stored.where(F.col("subject_id") == subject_id).isEmpty():
             return
-        rest = self._read(old).where(~F.col("subject_id").eqNullSafe(F.lit(subject_id))).withColumn(_BUCKET, F.lit(int(bucket)))
+        rest = stored.where(~F.col("subject_id").eqNullSafe(F.lit(subject_id))).withColumn(_BUCKET, F.lit(int(bucket)))
         self._switch(valid | {bucket: list(self._write(rest).values())})
         for path in old:
             self._delete_own(path)
@@ -116,14 +120,6 @@ class StudyTable:
             self._written.discard(path)
 
 
-def rows_written(spark: SparkSession, base: str) -> bool:
-    """Whether a write left any data file; without one Spark cannot infer a schema."""
-    try:
-        return not spark.read.parquet(base).isEmpty()
-    except AnalysisException:
-        return False
-
-
 class StudyStore:
     """The tables of a study, and the people who withdrew from it."""
 
