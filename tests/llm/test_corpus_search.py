@@ -6,15 +6,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strideflow.llm import near_duplicates
+from strideflow.llm import lm_scoring, near_duplicates
 from strideflow.llm.decontamination import contaminated_passages
 from strideflow.llm.lm_scoring import score_documents
 from strideflow.llm.monotone import MonotoneSequence
 from strideflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from strideflow.llm.neighbour_quality import add_quality, fit_quality_model
+from strideflow.llm.ngram_trie import BIGRAM_PRIOR, TRIGRAM_PRIOR
+from strideflow.llm.words import hashed_words, mix
 
 
 def prose(draw, n):
@@ -128,6 +131,56 @@ def test_language_model_scores(spark):
     assert all(r.score > r.base_score for r in held_out)
 
 
+def direct_scores(texts, held_out, share, context_tokens):
+    """Every text's log10 probability from plain counts of hashed words."""
+    docs = [[int(w) for w in lm_scoring.tokens(next(hashed_words(pa.array([t]))))[0]] for t in texts]
+    c1 = Counter(w for t, out in zip(docs, held_out) if not out for w in t)
+    total, start = sum(c1.values()), int(lm_scoring.START)
+    common = {w: n for w, n in c1.items() if n >= total * share}
+    scale = total + 0.5 * (len(c1) + 1)
+    other = (1 - sum(n + 0.5 for n in common.values()) / scale) / (len(c1) - len(common) + 1)
+
+    def steps(words):
+        for a, b, w in zip([start, start, *words], [start, *words], words):
+            split = -(-common.get(b, 1) // context_tokens)
+            yield a, (b, int(mix(np.array([a], np.uint64))[0]) % split), w
+
+    c2, c3, b_all, ab_all = Counter(), Counter(), Counter(), Counter()
+    for words, out in zip(docs, held_out):
+        for a, b, w in steps(words) if not out else ():
+            c2[b, w] += 1
+            c3[a, b, w] += 1
+            b_all[b] += 1
+            ab_all[a, b] += 1
+    scores = []
+    for words in docs:
+        score = 0.0
+        for a, b, w in steps(words):
+            p1 = (common[w] + 0.5) / scale if w in common else other
+            p2 = (c2[b, w] + BIGRAM_PRIOR * p1) / (b_all[b] + BIGRAM_PRIOR)
+            score += math.log10((c3[a, b, w] + TRIGRAM_PRIOR * p2) / (ab_all[a, b] + TRIGRAM_PRIOR))
+        scores.append(score)
+    return scores
+
+
+def test_scores_do_not_depend_on_shards(spark, monkeypatch):
+    draw = random.Random(8)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.9)) % 300}" for _ in range(draw.randint(0, 60))) for _ in range(150)]
+    texts += [texts[3]] * 20
+    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", 1 / 400)
+    monkeypatch.setattr(lm_scoring, "CONTEXT_TOKENS", 60)
+    docs = spark.createDataFrame([(i, t, i % 5 == 1) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean") \
+        .repartition(3)
+    found = []
+    for tokens in (10 ** 6, 250):
+        monkeypatch.setattr(lm_scoring, "SHARD_TOKENS", tokens)
+        found.append({r.doc_id: r.score for r in score_documents(docs).collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+    direct = direct_scores(texts, [i % 5 == 1 for i in range(len(texts))], 1 / 400, 60)
+    for i, text in enumerate(texts):
+        assert found[0][i] == pytest.approx(direct[i], abs=6e-4 * (len(text.split()) + 1))
+
+
 def test_monotone_sequence():
     draw = np.random.default_rng(1)
     for n, top in ((1, 5), (900, 300), (4000, 10 ** 7), (300, 2 ** 36)):
