@@ -108,7 +108,8 @@ def vote(model: QualityModel, terms: np.ndarray) -> np.ndarray:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on documents (doc_id, text) with labels (doc_id, quality 0 or 1)."""
+    """Fit on documents (doc_id, text) with labels (doc_id, quality 0 or 1). Without any
+    labelled document every score is 0.5."""
     sample = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality") \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # sample_rows rows at most
@@ -117,8 +118,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
         return [pa.array([row.tobytes() for row in term_counts(batch.column("text"))], pa.binary())]
 
     rows = add_columns(labelled, "terms binary", terms, drop=("text",)).toArrow().sort_by("doc_id")
-    if not rows.num_rows:
-        raise ValueError("no labelled document to learn from")
+    if not rows.num_rows:  # one undecided vote that is like no text
+        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, DIRECTIONS), np.float32),
+                            np.zeros((1, DIRECTIONS), np.float32), np.full(1, 0.5, np.float32))
     counts = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, TERMS)
     return fit(counts, rows["quality"].to_numpy())
 

@@ -131,6 +131,13 @@ def test_language_model_scores(spark):
     assert all(r.score > r.base_score for r in held_out)
 
 
+def test_quality_without_documents_or_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert [(r.score, r.predicted) for r in add_quality(docs, fit_quality_model(docs, labels)).collect()] == [(0.5, 0)] * 2
+    assert add_quality(docs.limit(0), fit_quality_model(docs.limit(0), labels)).count() == 0
+
+
 def direct_scores(texts, held_out, share, context_tokens):
     """Every text's log10 probability from plain counts of hashed words."""
     docs = [[int(w) for w in lm_scoring.tokens(next(hashed_words(pa.array([t]))))[0]] for t in texts]
