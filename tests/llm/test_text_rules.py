@@ -2,10 +2,11 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 from strideflow.llm.license_scan import license_spans
-from strideflow.llm.main_text import extract_main_text, main_text
+from strideflow.llm.main_text import extract_main_text, main_text, text_blocks
 from strideflow.llm.quality_rules import add_verdict, keep_good, likelihood_weights
 from strideflow.llm.secret_scan import find_secrets, redact_secrets
 
@@ -111,3 +112,27 @@ def test_main_text_directly_in_body():
       <div class="advert">Buy</div><table><tr><td>one<td>two</table>{f"<p>{paragraph}</p>" * 5}<footer>Nobody</footer>"""
     own = [paragraph.strip()] * 5
     assert main_text(page).split("\n") == [*own, "first", "second", "one", "two", *own]
+
+
+PROSE = "A sentence of some length, with a comma, that reads like an article. " * 4
+
+
+def test_names_that_also_say_something_else_stay():
+    parts = ['<section class="related-work">', '<div class="search-results">', '<div class="notice-period">', '<h2 id="social">']
+    page = "<article>" + "".join(f"{tag}part {i}</{tag[1:].split()[0]}><p>{PROSE}</p>" for i, tag in enumerate(parts)) \
+        + '<div class="related-links">Other page</div><div class="ad-box">Buy</div></article>'
+    assert main_text(page).split("\n") == [x for i in range(4) for x in (f"part {i}", PROSE.strip())]
+
+
+def test_title_and_end_of_an_article_without_an_element_of_its_own():
+    page = f"<body><nav>Menu</nav><h1>Title</h1>{f'<p>{PROSE}</p>' * 4}<div><p>The end.</p></div><footer>Imprint.</footer></body>"
+    assert main_text(page).split("\n") == ["Title", *[PROSE.strip()] * 4, "The end."]
+
+
+def test_unclosed_rows_end_each_other_and_take_linear_time():
+    started = time.perf_counter()
+    for row, page in (("<tr><td>one, two.<td>three", "<article><table>{}</table></article>"), ("<li><p>one, two.", "<ul>{}</ul>")):
+        found = text_blocks(page.format(row * 10_000))
+        assert len({node for node, _, _ in found.blocks}) == 1
+        assert main_text(page.format(row * 10_000)).count("one, two.") == 10_000
+    assert time.perf_counter() - started < 10
