@@ -1,92 +1,115 @@
 """Per-file windows maintained from a stream of sample lines.
 
 Window ``w`` of a file holds its lines ``20w+1 .. 20w+20``, so a window is
-known from its own lines and never waits for other files. Each micro-batch
-(``foreachBatch``) joins its lines with those still waiting in unfinished windows,
-stores the windows that are now complete, and keeps the lines of the others for
-the next batch. The state is therefore a few lines per open file, however much
-has been streamed. Files seen with a surplus field are recorded, and their windows
-are withheld when the window table is read.
-
-Windows carry the number of the batch that completed them, and waiting lines are
-stored per batch. The replay of a batch after a restart starts from the same state
-as its first attempt, and its keyed merges add nothing twice.
+known from its own lines and never waits for other files. The stream is grouped by file
+and stretch of lines. Spark keeps, per group, the lines of windows that are not complete yet
+and a mark for every complete one, so repeats and late copies change nothing. A window is
+sent on when its last line arrives, and each micro-batch's windows are merged into the stored
+tables. Files seen with a surplus field are recorded, and their windows are withheld when the
+window table is read.
+
+The state lives in the stream's checkpoint. A batch that is replayed after a restart starts
+from the same state as its first attempt, and the keyed merges add nothing twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from strideflow.config import CHANNELS, WINDOW_SIZE
-from strideflow.functions.expressions import all_present, nan_to_null
+from strideflow.functions.expressions import all_present
 from strideflow.models.classifiers import predict
-from strideflow.operators.windows import aggregate_windows
 from strideflow.streaming.store import KeyedTable
 
 WINDOW_SCHEMA = ("file_id bigint, window_no bigint, back_x double, back_y double, "
                  "back_z double, thigh_x double, thigh_y double, thigh_z double, label int")
 PREDICTION_SCHEMA = "file_id bigint, window_no bigint, label int, prediction int"
+#: Windows of a file whose state is kept together.
+STRETCH = 5000
+_LINE = ["line_no", *CHANNELS, "label"]
+
+
+def majority(labels: np.ndarray) -> float:
+    """The most frequent label that is not missing, the smallest on a tie."""
+    values, counts = np.unique(labels[~np.isnan(labels)], return_counts=True)
+    return values[counts.argmax()] if len(values) else np.nan
 
 
-class WindowState:
-    """The stored tables behind the stream: waiting lines, bad files, windows, predictions."""
+def complete_windows(size: int):
+    """The state function: takes a group's new lines, returns the windows that they complete.
 
-    def __init__(self, spark: SparkSession, root: str, size: int = WINDOW_SIZE):
-        self.spark = spark
-        self.root = root
-        self.size = size
+    A row without window_no says that the file has a malformed line.
+    """
+    def run(key, batches, state):
+        file_id, stretch = int(key[0]), int(key[1])
+        first = stretch * STRETCH
+        done, waiting = np.zeros(STRETCH, bool), np.zeros((0, len(_LINE)))
+        if state.exists:
+            marks, kept = state.get
+            done = np.frombuffer(marks, bool).copy()
+            waiting = np.frombuffer(kept, float).reshape(-1, len(_LINE))
+        parts, malformed = [waiting], False
+        for lines in batches:
+            parts.append(lines[_LINE].to_numpy(float, na_value=np.nan))
+            malformed |= bool(lines["surplus"].notna().any())
+        lines = np.concatenate(parts)
+        lines = lines[np.unique(lines[:, 0], return_index=True)[1]]
+        window = (lines[:, 0].astype(np.int64) - 1) // size - first
+        new = ~done[window]
+        lines, window = lines[new], window[new]
+        full = np.bincount(window, minlength=STRETCH) == size
+        complete = lines[full[window]].reshape(-1, size, len(_LINE))
+        done |= full
+        state.update((done.tobytes(), lines[~full[window]].tobytes()))
+
+        values = complete[:, :, 1:-1]
+        known = (~np.isnan(values)).sum(axis=1)
+        means = np.where(known > 0, np.nansum(values, axis=1) / np.maximum(known, 1), np.nan)
+        out = pd.DataFrame(means, columns=list(CHANNELS))
+        out["label"] = [majority(labels) for labels in complete[:, :, -1]]
+        out.insert(0, "window_no", np.flatnonzero(full) + first)
+        if malformed:
+            out = pd.concat([out, pd.DataFrame({"window_no": [None]})], ignore_index=True)
+        out.insert(0, "file_id", file_id)
+        yield out.astype({"window_no": "Int64", "label": "Int32"})
+
+    return run
+
+
+def completed(stream: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
+    """The stream of windows completed by a stream of sample lines."""
+    stretch = F.floor((F.col("line_no") - 1) / F.lit(size * STRETCH)).cast("long").alias("stretch")
+    lines = stream.select("file_id", stretch, *_LINE, "surplus")
+    return lines.groupBy("file_id", "stretch").applyInPandasWithState(
+        complete_windows(size), WINDOW_SCHEMA, "done binary, waiting binary", "append", GroupStateTimeout.NoTimeout)
+
+
+class WindowTables:
+    """The stored tables behind the stream: bad files, windows, predictions."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.bad = KeyedTable(spark, f"{root}/bad_files", ["file_id"])
         self.windows = KeyedTable(spark, f"{root}/windows", ["file_id", "window_no"])
         self.predictions = KeyedTable(spark, f"{root}/predictions", ["file_id", "window_no"])
 
-    def _waiting(self, batch_id: int) -> DataFrame | None:
-        """The lines of unfinished windows that the batch before this one left."""
-        try:
-            left = self.spark.read.schema("batch_id long, path string").json(f"{self.root}/left-*") \
-                .where(F.col("batch_id") < batch_id).agg(F.max_by("path", "batch_id").alias("path")).first()
-        except AnalysisException:       # the first batch
-            return None
-        return self.spark.read.parquet(left["path"]) if left["path"] else None
-
-    def _keep_waiting(self, lines: DataFrame, batch_id: int) -> None:
-        run = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/waiting/{run}"
-        lines.write.parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string").coalesce(1) \
-            .write.json(f"{self.root}/left-{run}")
-
-    def apply(self, batch: DataFrame, batch_id: int, model: PipelineModel | None = None) -> None:
-        """Fold one micro-batch of sample rows into the stored tables."""
-        key = ["file_id", "window_no"]
-        lines = batch.select("file_id", "line_no", F.floor((F.col("line_no") - 1) / F.lit(self.size)).cast("long")
-                             .alias("window_no"), "label", *[nan_to_null(c).alias(c) for c in CHANNELS], "surplus")
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-        self.bad.merge(lines.where(F.col("surplus").isNotNull()).select("file_id").distinct())
-        values = lines.drop("surplus")
-        folders = [r[0] for r in lines.select(self.windows.folder_of()).distinct().collect()]
-        stored = self.windows.within(folders)
-        if stored is not None:          # late copies of lines whose window is complete
-            values = values.join(stored.where(F.col("batch_id") < batch_id).select(*key), key, "left_anti")
-        waiting = self._waiting(batch_id)
-        if waiting is not None:
-            values = values.unionByName(waiting)
-        values = values.dropDuplicates(["file_id", "line_no"]).persist(StorageLevel.MEMORY_AND_DISK)
-        complete = aggregate_windows(values, key, size=self.size).persist(StorageLevel.MEMORY_AND_DISK)
+    def merge(self, found: DataFrame, model: PipelineModel | None = None) -> None:
+        """Store one micro-batch of complete windows, and predictions if there is a model."""
+        found = found.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.windows.merge(complete.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            self.bad.merge(found.where("window_no IS NULL").select("file_id"))
+            windows = found.where("window_no IS NOT NULL")
+            self.windows.merge(windows)
             if model is not None:
-                scored = predict(model, complete.where(all_present(CHANNELS)))
-                self.predictions.merge(scored.select(*key, "label", "prediction"))
-            self._keep_waiting(values.join(complete.select(*key), key, "left_anti"), batch_id)
+                self.predictions.merge(predict(model, windows.where(all_present(CHANNELS)))
+                                       .select("file_id", "window_no", "label", "prediction"))
         finally:
-            for df in (complete, values, lines):
-                df.unpersist()
+            found.unpersist()
 
     def _visible(self, df: DataFrame, files: DataFrame) -> DataFrame:
         landed = files.where(F.col("landed_at").isNotNull()).select("file_id")
@@ -106,18 +129,18 @@ class WindowState:
             "file_id", "window_no", "label", "prediction")
 
 
-def start(stream: DataFrame, state: WindowState, checkpoint: str, *,
+def start(stream: DataFrame, tables: WindowTables, checkpoint: str, *,
           model_path: str | None = None, available_now: bool = True):
-    """Start the stream into ``state``; with a model path, score complete windows.
+    """Start the stream into ``tables``; with a model path, score complete windows.
 
     The model is loaded once, when the query starts.
     """
     model = PipelineModel.load(model_path) if model_path else None
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch, batch_id, model)
+        tables.merge(batch, model)
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = completed(stream).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

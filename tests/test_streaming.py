@@ -70,7 +70,7 @@ def test_streamed_windows_equal_per_file_batch_windows(spark, sf0001):
     folder = new_run_dir(spark, "stream-test")
     landing = f"{folder}/landing"
     days = arrival_dates(samples)
-    state = sw.WindowState(spark, f"{folder}/state")
+    state = sw.WindowTables(spark, f"{folder}/state")
     # Land two halves, with a stop and a restart from the checkpoint between them.
     for part in (days[: len(days) // 2], days[len(days) // 2:]):
         for day in part:
@@ -86,21 +86,26 @@ def test_streamed_windows_equal_per_file_batch_windows(spark, sf0001):
     close_rows(streamed, batch, ["file_id", "window_no"])
 
 
-def test_replayed_and_late_lines_complete_each_window_once(spark):
-    """Lines made up for the test: two windows of one file, in pieces, with a replay and late copies."""
-    def lines(numbers):
-        return spark.createDataFrame([(7, n, 1.0, 1.0, 1.0, 1.0, 1.0, float(n), 6, None) for n in numbers],
-                                     "file_id long, line_no long, back_x double, back_y double, back_z double, "
-                                     "thigh_x double, thigh_y double, thigh_z double, label int, surplus string")
-    state = sw.WindowState(spark, new_run_dir(spark, "replay-test"))
+def test_repeated_and_late_lines_complete_each_window_once(spark):
+    """Lines made up for the test: two windows of one file, in pieces, with repeats and late copies."""
+    folder = new_run_dir(spark, "pieces-test")
+    tables = sw.WindowTables(spark, f"{folder}/tables")
     files = spark.createDataFrame([(7, "2024-01-01")], "file_id long, landed_at string")
-    state.apply(lines(range(1, 16)), 0)
-    assert state.window_table(files).count() == 0
-    for _ in range(2):                  # the second time is the replay after a restart
-        state.apply(lines(range(10, 31)), 1)
-    state.apply(lines([3, 3, 40]), 2)   # copies of a complete window's line
-    assert [r["window_no"] for r in state.window_table(files).collect()] == [0]
-    state.apply(lines(range(31, 40)), 3)
-    got = {r["window_no"]: r["thigh_z"] for r in state.window_table(files).collect()}
-    assert got == {0: 10.5, 1: 30.5} and state.windows.rows().count() == 2
-    assert state._waiting(4).count() == 0
+
+    def arrive(numbers, surplus=None):
+        """Land lines and run the stream from its checkpoint; the windows so far."""
+        spark.createDataFrame([(7, n, 1.0, 1.0, None, 1.0, 1.0, float(n), None if n < 15 else 6, surplus) for n in numbers],
+                              "file_id long, line_no long, back_x double, back_y double, back_z double, "
+                              "thigh_x double, thigh_y double, thigh_z double, label int, surplus string") \
+            .write.mode("append").parquet(f"{folder}/landing")
+        stream = spark.readStream.schema(spark.read.parquet(f"{folder}/landing").schema).parquet(f"{folder}/landing")
+        sw.run_to_end(sw.start(stream, tables, f"{folder}/checkpoint"))
+        return {r["window_no"]: (r["thigh_z"], r["back_z"], r["label"]) for r in tables.window_table(files).collect()}
+
+    assert arrive(range(1, 16)) == {}
+    assert arrive([*range(10, 31), *range(10, 31)]) == {0: (10.5, None, 6)}
+    assert arrive([*range(1, 21), 3, 40]) == {0: (10.5, None, 6)}   # copies of a complete window
+    assert arrive(range(31, 40)) == {0: (10.5, None, 6), 1: (30.5, None, 6)}
+    assert tables.windows.rows().count() == 2
+    assert arrive([41], surplus="x") == {}      # the file turns out to be malformed
+
