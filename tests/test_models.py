@@ -131,6 +131,8 @@ def test_accuracy_floors_and_label_codes(sides):
     n = train.count()
     for name in ("random_forest", "logistic_regression", "svm"):
         model = clf.fit_named(name, train, labels, n_rows=n)
+        if name == "random_forest":     # no tree is cut off at Spark's greatest depth
+            assert max(tree.depth for tree in model.stages[1].trees) < 30
         scored = clf.predict(model, test)
         assert {r[0] for r in scored.select("prediction").distinct().collect()} <= set(labels)
         assert accuracy(scored) >= 0.85, name
