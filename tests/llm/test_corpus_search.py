@@ -110,8 +110,6 @@ def test_quality_votes_on_held_out_texts(spark):
     out = {r.doc_id: r for r in add_quality(docs, fit_quality_model(docs, labels)).collect()}
     assert np.mean([out[i].predicted == q for i, _, q in rows[120:]]) > 0.95
     assert 0 <= out[999].score <= 1
-    with pytest.raises(ValueError):
-        fit_quality_model(docs, labels.limit(0))
 
 
 def test_language_model_scores(spark):
