@@ -1,15 +1,15 @@
 r"""Secrets in documents, found through an inverted index of trigrams.
 
-Every rule lists the words of which its pattern needs one (``literals``). They make a
-Boolean trigram query: each word asks for all of its trigrams, and one of the words is
-enough. The index holds a posting (trigram, text) for every trigram that
-some query asks for. Per text the postings are intersected, and only texts that
-satisfy a rule's query are searched with its pattern. Rules without a word of three
-letters or more have no mandatory trigram and scan every text.
+The words that a match cannot do without are derived from each rule's pattern. They make a
+Boolean trigram query: each word asks for all of its trigrams, one word of every clause is
+enough, and all clauses count. The index holds a posting (trigram, row) for every trigram
+that some query asks for. Per row the postings are intersected, and only texts that satisfy
+a rule's query are searched with its pattern. Rules whose clauses all have a word of less
+than three letters have no mandatory trigram and scan every text.
 
-Everything is DataFrame expressions. Texts are identified by a 128-bit hash, so copies
-share their postings and are searched once per row without being compared. Postings
-are pre-aggregated per text before the shuffle.
+Everything is DataFrame expressions. Rows are identified by a hash of all their columns, so
+copies of a text spread over the tasks. Rows that share a hash share their postings, which
+can only add candidates. Postings are pre-aggregated per row before the shuffle.
 
 Defined results: a null or empty text has no secrets; positions count code points
 from 0, the end exclusive; repeated rows each get a result; columns named like a
@@ -18,21 +18,24 @@ result are replaced.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideflow.llm.frames import read_table, without
+from strideflow.llm.mandatory_words import mandatory_words
 
 
 class Rule(NamedTuple):
-    """A kind of secret: its pattern, the words of which one must occur (lower case), and
-    which matches count: the group that has to be long enough, and its least length."""
+    """A kind of secret: its pattern and which matches count: the group that has to be long
+    enough, and its least length."""
 
     kind: str
     pattern: str
-    literals: tuple[str, ...] = ()
     group: int = 0
     least: int = 0
 
@@ -40,14 +43,14 @@ class Rule(NamedTuple):
 #: Patterns are searched left to right without overlap; matches that are too short are dropped.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         ("password", "passwd", "secret", "token", "api_key", "apikey"), group=2, least=6),
-    Rule("access", r"AKIA[A-Z0-9]+", ("akia",), least=20),
+         group=2, least=6),
+    Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]+", least=24),
-    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
-    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", ("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")),
-    Rule("google", r"AIza[A-Za-z0-9_-]{35}", ("aiza",)),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", ("private key-----",)),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", ("eyj",)),
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
 
@@ -56,40 +59,36 @@ def trigrams(word: str) -> list[str]:
     return [word[i:i + 3] for i in range(len(word) - 2)]
 
 
-def trigram_query(rule: Rule) -> list[set[str]]:
-    """One set of mandatory trigrams per word; a text that lacks one of each set cannot match."""
-    sets = [set(trigrams(word)) for word in rule.literals]
-    return sets if all(sets) else []
+def trigram_query(rule: Rule) -> list[list[set[str]]]:
+    """Clauses of trigram sets, one set per word. A text that lacks a trigram of every set of
+    some clause cannot match."""
+    clauses = [[set(trigrams(word)) for word in sorted(words)] for words in mandatory_words(rule.pattern)]
+    return [sets for sets in clauses if all(sets)]
 
 
-def text_key(text: Column) -> Column:
-    """128 bits that identify a text."""
-    text = F.coalesce(text, F.lit(""))
-    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(text, F.lit(1)).alias("b"))
+def row_key(docs: DataFrame) -> Column:
+    """A hash of the row; maps and variants, which have none, are left out."""
+    return F.xxhash64(*[F.col(f"`{c.name}`") for c in docs.schema
+                        if not {"map", "variant"} & set(re.findall(r"\w+", c.dataType.simpleString()))])
 
 
 def postings(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The inverted index: a row (trigram, key) for each asked-for trigram of each text."""
-    asked = sorted({t for rule in rules for words in trigram_query(rule) for t in words})
-    lower = docs.select(text_key(F.col("text")).alias("key"), F.lower("text").alias("lower"))
-    present = F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in asked])
+    """The inverted index: a row (trigram, key) for each asked-for trigram of each row's text."""
+    asked = sorted({t for rule in rules for sets in trigram_query(rule) for words in sets for t in words})
+    lower = docs.select(row_key(docs).alias("key"), F.lower("text").alias("lower"))
+    present = F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in asked]).cast("array<string>")
     return lower.select("key", F.explode(F.array_compact(present)).alias("trigram"))
 
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Intersect the postings: the kinds of secrets that each text may hold."""
-    def all_of(words: set[str]) -> Column:
+    """Intersect the postings: the kinds of secrets that each row's text may hold."""
+    def holds(words: set[str]) -> Column:
         return F.size(F.array_intersect("trigrams", F.array(*map(F.lit, sorted(words))))) == len(words)
 
-    kinds = []
-    for rule in rules:
-        if query := trigram_query(rule):
-            found = all_of(query[0])
-            for words in query[1:]:
-                found |= all_of(words)
-            kinds.append(F.when(found, F.lit(rule.kind)))
+    kinds = [F.when(reduce(and_, [reduce(or_, map(holds, sets)) for sets in query]), F.lit(rule.kind))
+             for rule in rules if (query := trigram_query(rule))]
     return index.groupBy("key").agg(F.collect_set("trigram").alias("trigrams")) \
-        .select("key", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
+        .select("key", F.array_compact(F.array(*kinds).cast("array<string>")).alias("kinds")).where(F.size("kinds") > 0)
 
 
 def matches(rule: Rule, text: str = "text") -> Column:
@@ -130,7 +129,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     column. rank is the rule's place in the list, which orders spans with the same start."""
     docs = without(docs, "secrets", "kinds", "key")
     possible = candidates(postings(docs, rules), rules)
-    keyed = docs.withColumn("key", text_key(F.col("text"))).join(possible, "key", "left").drop("key")
+    keyed = docs.withColumn("key", row_key(docs)).join(possible, "key", "left").drop("key")
     none = F.array().cast("array<struct<start:int,end:int>>")
     spans = []
     for rank, rule in enumerate(rules):

@@ -8,7 +8,8 @@ from collections import Counter
 from strideflow.llm.license_scan import license_spans
 from strideflow.llm.main_text import extract_main_text, main_text, text_blocks
 from strideflow.llm.quality_rules import add_verdict, keep_good, likelihood_weights
-from strideflow.llm.secret_scan import find_secrets, redact_secrets
+from strideflow.llm.mandatory_words import mandatory_words
+from strideflow.llm.secret_scan import RULES, Rule, find_secrets, postings, redact_secrets
 
 DOCS = "doc_id long, text string, kept string"
 
@@ -66,6 +67,41 @@ def test_secret_positions_and_masking(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_secrets_equal_a_plain_search(spark):
+    # Pieces of invented credentials in random order.
+    pieces = ["password", "PassWD", "api_key", "apikey", "token", "secret", ": ", "=", "'", '"', " ", "é", "\n", "hunter22", "AKIA",
+              "Q7" * 8, "deadbeef" * 3, "ghp_", "a1B2" * 9, "xoxb-", "1234567890", "AIza", "eyJ", "eyJaB3dE6gH9k" + ".aB3dE6gH9k" * 2, "-----BEGIN ", "RSA ",
+              "PRIVATE KEY-----", "x"]
+    draw = random.Random(12)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, {"a": 1}) for i, t in enumerate(texts)], "doc_id long, text string, kinds map<string,int>")
+
+    def plain(text):
+        return sorted((m.start(), rank, rule.kind, m.end()) for rank, rule in enumerate(RULES)
+                      for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least)
+
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in find_secrets(docs).collect()}
+    assert found == {i: plain(t) for i, t in enumerate(texts)}
+    assert {kind for spans in found.values() for _, _, kind, _ in spans} == {rule.kind for rule in RULES}
+
+
+def test_words_are_derived_from_patterns(spark):
+    assert mandatory_words(r"(?i)(foo|ba[rz]s?)_?key\d+") == [
+        {"fookey", "foo_key", *(f"ba{c}{s}{u}key" for c in "rz" for s in ("", "s") for u in ("", "_"))}]
+    assert mandatory_words(r"ab(?:c.*d)+efg") == [{"ab"}, {"c"}, {"d"}, {"efg"}]
+    for free in (r"[0-9a-f]+", r"abc|", r"(abc)*", r"abc|\w+", r"[a-z&&[^b]]abc", r"\Qabc\E", r"(?iu)kiss", ""):
+        assert mandatory_words(free) == []
+    # A rule needs its pattern and nothing else.
+    rule = Rule("ticket", r"TICKET-(?:[A-Z]{2}|none)-[0-9]+")
+    docs = spark.createDataFrame([(1, "see TICKET-AB-12"), (2, "ticket-none-3 TICKET-none-4"), (3, "tickets")], "doc_id long, text string")
+    assert {r.doc_id: [s.start for s in r.secrets] for r in find_secrets(docs, (rule,)).collect()} == {1: [4], 2: [14], 3: []}
+
+
+def test_copies_of_a_text_spread_over_the_index(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "'password: hunter22' AS text")  # an invented password
+    assert postings(docs).select("key").distinct().count() == 50
+
+
 def test_license_spans(spark):
     texts = [(1, "Sold UNDER the MIT-License, cc-by-nc. Under the MIT license!"), (2, "apache license version 2"), (3, None),
              (4, "Licensed under the GNU General Public License, version 3."), (5, "under the very mit license")]
