@@ -1,15 +1,13 @@
 """Passages of test items in documents, exact, edited or paraphrased.
 
-Every run of SEED words of a test item is a seed, however common its words are, so
-neither a small corpus nor many copies can hide an item. Every document is searched for
-all seeds, and around seeds of one item on neighbouring diagonals the item is aligned
-with the text by Smith-Waterman, unless the text there lacks too many of the item's
-words to reach the least score. The alignment's score, as a share of a perfect copy's,
-decides.
-
-Half of a short item can be an everyday phrase. A passage that scores less than
-LONG_SCORE words therefore has to hold a telling seed: one of the rarest third of the
-item's own seeds, or one that hardly ever occurs by chance in this corpus.
+The seeds of a test item are its rarest runs of SEED words, by how often their words occur
+in the corpus. Every stretch of a long item has seeds of its own, however common its words
+are, so neither a small corpus nor many copies can hide an item. Runs that far more items
+hold than the item's others, such as an opening phrase, are no seeds: they say nothing
+about which item was copied. Every document is searched for all seeds, and around seeds of
+one item on neighbouring diagonals the item is aligned with the text by Smith-Waterman,
+unless the text there lacks too many of the item's words to reach the least score. The
+alignment's score, as a share of a perfect copy's, decides.
 
 Test items are broadcast in parts of PART_BYTES text at most; a larger set takes more
 passes over the documents, not more memory. A document is searched inside the task
@@ -32,10 +30,12 @@ from strideflow.llm.frames import read_table
 from strideflow.llm.words import ALPHANUMERIC, hashed_words, ngrams, within
 
 SEED = 3
-#: Product of word shares up to which a seed is telling whatever its rank in the item.
+#: Product of word shares up to which a run is a seed whatever its rank in the item.
 RARE = 1e-9
-#: Score from which a passage is too long to be an everyday phrase.
-LONG_SCORE = 8
+#: Runs in a stretch of an item; its rarest third are seeds. An item has four stretches at most, so half of it holds one.
+STRETCH = 8
+#: A run held by this many times more items than the item's least shared run is no seed.
+SHARED = 8
 #: Cost of a word that is replaced, added or left out, against 1 for an equal word.
 EDIT = 0.5
 #: Share of a perfect copy's score from which a passage counts as a copy.
@@ -108,28 +108,37 @@ class Items(NamedTuple):
     bounds: np.ndarray
     owners: np.ndarray
     places: np.ndarray
-    telling: np.ndarray
+
+
+def rare_runs(chance: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Places of an item's seeds, given the logarithm of each run's chance and the number of
+    items that hold it."""
+    own = np.flatnonzero(holders <= SHARED * holders.min())
+    stretches = np.array_split(own, min(4, max(1, len(own) // STRETCH)))
+    return np.concatenate([part[chance[part] <= max(np.log(RARE), np.sort(chance[part])[(len(part) - 1) // 3])]
+                           for part in stretches])
 
 
 def item_seeds(docs: DataFrame, ids: list, texts: pa.Array) -> Items:
-    """The items with their seeds, and which of those are telling in this corpus."""
+    """The items with the seeds that they have in this corpus."""
     words = [found.words[a:b] for found in hashed_words(texts, ALPHANUMERIC)
              for a, b in zip(found.bounds[:-1], found.bounds[1:])]
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]))
     shares = np.log(word_shares(docs, vocabulary))
-    hashes, owners, places, telling = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, bool)]
-    for i, own in enumerate(words):
-        if len(own) >= SEED:
-            chance = np.convolve(shares[np.searchsorted(vocabulary, own)], np.ones(SEED), "valid")
-            hashes.append(ngrams(own, SEED))
-            owners.append(np.full(len(chance), i))
-            places.append(np.arange(len(chance)))
-            telling.append(chance <= max(np.log(RARE), np.sort(chance)[(len(chance) - 1) // 3]))
+    runs = {i: ngrams(own, SEED) for i, own in enumerate(words) if len(own) >= SEED}
+    known, holders = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, runs.values())]), return_counts=True)
+    hashes, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
+    for i, own in runs.items():
+        chance = np.convolve(shares[np.searchsorted(vocabulary, words[i])], np.ones(SEED), "valid")
+        seeds = rare_runs(chance, holders[np.searchsorted(known, own)])
+        hashes.append(own[seeds])
+        owners.append(np.full(len(seeds), i))
+        places.append(seeds)
     every = np.concatenate(hashes)
     order = np.argsort(every, kind="stable")
     distinct, starts = np.unique(every[order], return_index=True)
     return Items(ids, words, Lookup.of(distinct), np.append(starts, len(every)),
-                 np.concatenate(owners)[order], np.concatenate(places)[order], np.concatenate(telling)[order])
+                 np.concatenate(owners)[order], np.concatenate(places)[order])
 
 
 def passages(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray) -> list[tuple[int, float, int, int]]:
@@ -138,22 +147,20 @@ def passages(items: Items, words: np.ndarray, at: np.ndarray, seed: np.ndarray)
     n = items.bounds[seed + 1] - items.bounds[seed]
     every = np.repeat(items.bounds[seed] + n - np.cumsum(n), n) + np.arange(n.sum())
     owner, diagonal = items.owners[every], np.repeat(at, n) - items.places[every]
+    order = np.lexsort((diagonal, owner))
+    owner, diagonal = owner[order], diagonal[order]
     out = []
-    for i in np.unique(owner):
+    for own in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1):
+        i, starts = owner[own[0]], diagonal[own]
         item = items.words[i]
-        starts = np.unique(diagonal[owner == i])
-        telling = diagonal[(owner == i) & items.telling[every]]
         reach = len(item) // 2 + SEED
-        groups = np.split(starts, np.flatnonzero(np.diff(starts) > reach) + 1)
         best = (0.0, 0, 0)
-        for group in groups:
+        for group in np.split(starts, np.flatnonzero(np.diff(starts) > reach) + 1):
             low = max(int(group[0]) - reach, 0)
             window = words[low:int(group[-1]) + len(item) + reach]
             if np.isin(item, window).sum() < MIN_SCORE * len(item):
                 continue
             score, end = align(item, window)
-            if score < LONG_SCORE and not ((telling >= group[0]) & (telling <= group[-1])).any():
-                continue
             if score / len(item) > best[0]:
                 best = score / len(item), low, end
         if best[0] >= MIN_SCORE:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strideflow.llm import lm_scoring, near_duplicates
-from strideflow.llm.decontamination import contaminated_passages
+from strideflow.llm.decontamination import contaminated_passages, item_seeds
 from strideflow.llm.lm_scoring import score_documents
 from strideflow.llm.monotone import MonotoneSequence
 from strideflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -102,6 +102,28 @@ def test_everyday_half_of_a_short_item_is_no_copy(spark):
     assert [r.doc_id for r in contaminated_passages(docs, bench).collect()] == [50]
 
 
+def test_an_opening_phrase_of_many_items_is_no_seed(spark):
+    draw = random.Random(10)
+    opening = "which of the following statements best describes how the".split()
+    items = [" ".join(opening + rare_words(draw, 10)) for _ in range(300)]
+    texts = [" ".join(rare_words(draw, 50) + opening + rare_words(draw, 50)) for _ in range(20)] + items[:5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seeds = item_seeds(docs, list(range(300)), pa.array(items))
+    assert np.diff(seeds.bounds).max() < 8 and set(seeds.owners) == set(range(300))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated_passages(docs, bench).collect()} == {(20 + i, i) for i in range(5)}
+
+
+def test_edited_copies_are_found(spark):
+    draw = random.Random(11)
+    items = [prose(draw, draw.randrange(15, 60)) for _ in range(100)]
+    texts = [prose(draw, 80) + edited(draw, item, len(item) // 6) + prose(draw, 80) for item in items]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated_passages(docs, bench).collect()}
+    assert len([1 for doc, item in found if doc == item]) >= 90
+
+
 def test_quality_votes_on_held_out_texts(spark):
     draw = random.Random(6)
     rows = [(i, " ".join(f"{w}###" if i % 3 == 0 else w for w in prose(draw, 60)), int(i % 3 > 0)) for i in range(240)]
