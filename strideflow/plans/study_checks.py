@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideflow.config import CHANNELS, SELECTED_LABELS
+from strideflow.operators.dropouts import dropouts
 from strideflow.operators.windows import label_purity
 from strideflow.plans import catalog
 from strideflow.sources import recordings, tables
@@ -35,6 +36,12 @@ def file_arrival_lag(spark: SparkSession, data_dir: str, late_after: str = "1 ho
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_chunks"))
 
 
+def sensor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which one sensor delivered no values. Window means hide these, as they
+    skip missing values. Lines of unreadable files are included."""
+    return dropouts(tables.read_samples(spark, data_dir))
+
+
 def window_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window of 20 lines: how far its lines agree on the activity. The share of windows
     that straddle a change is logged."""
