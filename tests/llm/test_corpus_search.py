@@ -218,3 +218,14 @@ def test_monotone_sequence():
         at, found = sequence.successors(wanted, np.zeros(len(wanted), int), np.full(len(wanted), n))
         assert (found == np.isin(wanted, values)).all()
         assert (at[found] == np.searchsorted(values, wanted[found])).all()
+
+
+@pytest.mark.parametrize("others", [10, 1 << 20])
+def test_a_repeated_trigram_is_packed_once_whatever_the_vocabulary(others):
+    a, b, c, d = np.array([3, 5, 7, 9], np.uint64) << np.uint64(40)
+    words = np.concatenate([[a, b, c, a, b, d, a, b, c], np.arange(others, dtype=np.uint64) << np.uint64(25)])
+    text = np.repeat([0, 1], [9, others])
+    totals = lm_scoring.Totals(len(words), others, np.array([], np.uint64), np.array([], np.int64), 500_000)
+    [(_, data)] = lm_scoring.packed_trigrams(words, text, np.zeros(2, bool), totals, 1)
+    found = lm_scoring.unpack(data)
+    assert sorted(found["count"][found["text"] == 0]) == [1, 1, 1, 1, 1, 1, 1, 2]
