@@ -137,3 +137,11 @@ def test_results_do_not_depend_on_storage_order(spark, sf0001):
         for c in ("back_x", "back_y", "back_z", "thigh_x", "thigh_y", "thigh_z"):
             x, y = row[c], b[k][c]
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-15)
+
+
+def test_a_long_file_is_numbered_by_several_tasks(spark):
+    lines = spark.range(300_000).selectExpr("id div 1000000 AS major", "id AS minor")
+    got = with_ordinal(lines, "major", "minor", distinct=True, n_rows=3_000_000)
+    assert got.where("ordinal <> minor").count() == 0
+    per_task = got.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < 200_000 and per_task[1] == 300_000
