@@ -183,3 +183,29 @@ def test_bounded_rows_do_not_depend_on_partitioning(spark):
     few = {r["window_id"] for r in clf.bounded_rows(rows.repartition(3), 20_000, 4000).collect()}
     assert few == {r["window_id"] for r in clf.bounded_rows(rows.repartition(7), 20_000, 4000).collect()}
     assert 3700 < len(few) < 4300
+
+
+def test_logistic_regression_needs_few_passes_over_the_rows():
+    from strideflow.models.logistic import minimise, softmax_sums
+    draw = np.random.default_rng(5)
+    y = draw.integers(0, 3, 20_000)
+    x = np.column_stack([draw.normal(size=(3, 6))[y] + draw.normal(size=(len(y), 6)), np.ones(len(y))])
+    passes = []
+
+    def sums(theta):
+        passes.append(theta)
+        return softmax_sums(x, y, theta)
+
+    start = minimise(lambda theta: softmax_sums(x[:2000], y[:2000], theta), np.zeros((3, 7)), 10.0, 1000, 1e-10)
+    theta = minimise(sums, start, 1.0, 1000, 1e-10)
+    gradient = softmax_sums(x, y, theta)[1:22].reshape(3, 7) + theta * np.append(np.ones(6), 0.0)
+    assert np.abs(gradient).max() < 1e-4 and len(passes) <= 8
+
+
+def test_scoring_does_not_gather_rows_in_the_driver(sides):
+    train, test = sides
+    for name in ("random_forest", "svm"):
+        model = clf.fit_named(name, train, class_labels(train))
+        plan = clf.predict(model, test.select("window_id", *CHANNELS, "label"))._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join Inner, (" in line]
+        assert len(joins) == (name == "random_forest") and all("strategy=merge" in line for line in joins)
