@@ -209,3 +209,11 @@ def test_scoring_does_not_gather_rows_in_the_driver(sides):
         plan = clf.predict(model, test.select("window_id", *CHANNELS, "label"))._jdf.queryExecution().optimizedPlan().toString()
         joins = [line for line in plan.splitlines() if "Join Inner, (" in line]
         assert len(joins) == (name == "random_forest") and all("strategy=merge" in line for line in joins)
+
+
+def test_saving_models_leaves_no_rows_cached(spark, sf001):
+    from strideflow.plans import catalog
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    rows = catalog.save_and_load_models(spark, sf001).collect()
+    assert len(rows) == 3 and all(r["stored"] and r["loaded"] and r["same_predictions"] for r in rows)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
