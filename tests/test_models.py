@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from strideflow.config import CHANNELS
 from strideflow.models import classifiers as clf
+from strideflow.models import svm
 from strideflow.models.features import class_labels, valid_rows
 from strideflow.models.store import load_models, save_model
 from strideflow.models.svm import OneVsOneSVM, couple
@@ -217,3 +218,15 @@ def test_saving_models_leaves_no_rows_cached(spark, sf001):
     rows = catalog.save_and_load_models(spark, sf001).collect()
     assert len(rows) == 3 and all(r["stored"] and r["loaded"] and r["same_predictions"] for r in rows)
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_rows_on_straight_parts_of_the_hinge_are_summed_once(monkeypatch):
+    draw = np.random.default_rng(3)
+    y = np.where(draw.random(5000) < 0.5, 1.0, -1.0)
+    xt = np.column_stack([draw.normal(size=(5000, 3)) + y[:, None], np.ones(5000)])
+    thetas = np.array([0.5, 0.4, 0.6, 0.1]) + np.array(svm.STEPS)[:, None] * np.array([0.02, -0.01, 0.01, 0.03])
+    every_row, sizes = svm._bent_sums(xt, y, thetas, 1e-2), []
+    plain = svm._bent_sums
+    monkeypatch.setattr(svm, "_bent_sums", lambda x, *rest: sizes.append(len(x)) or plain(x, *rest))
+    np.testing.assert_allclose(svm._hinge_sums(xt, y, thetas, 1e-2), every_row, rtol=1e-9, atol=1e-8)
+    assert sizes[0] < 500
