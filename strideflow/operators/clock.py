@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strideflow.config import CLOCK_CHUNK, LINE_MICROS
+from strideflow.config import CLOCK_CHUNK, LINE_MICROS, ORDINAL_TASK_ROWS
 
 _CHUNK, _IS_LINE, _BLOCK = "_clk_chunk", "_clk_is_line", "_clk_block"
 
@@ -39,16 +39,21 @@ def blocks_by_chunk(lines: DataFrame, blocks: DataFrame, chunk_lines: int) -> Da
 
 
 def with_recorded_at(lines: DataFrame, blocks: DataFrame, *, name: str = "recorded_at",
-                     line_micros: int = LINE_MICROS, chunk_lines: int = CLOCK_CHUNK) -> DataFrame:
+                     line_micros: int = LINE_MICROS, chunk_lines: int = CLOCK_CHUNK,
+                     n_rows: int | None = None) -> DataFrame:
     """Distinct lines with the time at which each was recorded, in ``name``.
 
     ``lines`` needs file_id and line_no, ``blocks`` file_id, first_line and started_at.
     Repeated lines and blocks count once. Lines without a block are left out. The rows
     come out sorted by file_id, chunk and line_no within their tasks, chunk being kept as
-    ``_clk_chunk`` for steps that go on in the same order.
+    ``_clk_chunk`` for steps that go on in the same order. Given ``n_rows``, about how many
+    lines there are, the number of tasks grows with them, so that the memory of a task does not.
     """
     events = lines.withColumns({_CHUNK: chunk_of("line_no", chunk_lines), _IS_LINE: F.lit(True)}).unionByName(
         blocks_by_chunk(lines, blocks, chunk_lines).withColumn(_IS_LINE, F.lit(False)), allowMissingColumns=True)
+    if n_rows is not None:
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, n_rows // ORDINAL_TASK_ROWS + 1)
+        events = events.repartition(tasks, "file_id", _CHUNK)
     in_order = Window.partitionBy("file_id", _CHUNK).orderBy("line_no", _IS_LINE, F.col(_BLOCK).asc_nulls_last())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = events.withColumns({

@@ -19,9 +19,9 @@ from strideflow.workspace import new_run_dir
 
 def timed_lines(spark: SparkSession, data_dir: str, columns) -> DataFrame:
     """Distinct lines of the loaded files with ``recorded_at``."""
-    files = tables.read_recording_files(spark, data_dir)
-    lines = recordings.loaded_lines(files, tables.read_samples(spark, data_dir), columns=columns, listed_files=files.count())
-    return with_recorded_at(lines.drop("list_pos"), tables.read_clock_blocks(spark, data_dir))
+    files, samples = tables.read_recording_files(spark, data_dir), tables.read_samples(spark, data_dir)
+    lines = recordings.loaded_lines(files, samples, columns=columns, listed_files=files.count())
+    return with_recorded_at(lines.drop("list_pos"), tables.read_clock_blocks(spark, data_dir), n_rows=samples.count())
 
 
 def time_window_features(spark: SparkSession, data_dir: str, seconds: float = 0.4) -> DataFrame:

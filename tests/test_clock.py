@@ -66,3 +66,11 @@ def test_lines_are_shuffled_once(spark):
     # The lines with their blocks; the chunk table (distinct, its join, its order) does not carry lines.
     assert plan.count("Exchange hashpartitioning(file_id#") <= 5
     assert "SinglePartition" not in plan and "CartesianProduct" not in plan
+
+
+def test_tasks_grow_with_the_lines(spark):
+    lines = spark.createDataFrame([(1, 1, 1)], "file_id long, line_no long, label int")
+    blocks = spark.createDataFrame([(1, 1, T0)], "file_id long, first_line long, started_at timestamp_ntz")
+    timed = with_recorded_at(lines, blocks, n_rows=30_000_000)
+    assert timed.rdd.getNumPartitions() > 100
+    assert [r.recorded_at for r in timed.collect()] == [T0]
