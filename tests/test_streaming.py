@@ -10,7 +10,7 @@ from strideflow.sources import tables as tb
 from strideflow.streaming import windows as sw
 from strideflow.streaming.incremental import (IncrementalWindows, arrival_dates,
                                               list_pos_bounds, upsert_by_date)
-from strideflow.streaming.store import KeyedTable
+from strideflow.streaming.store import FOLDER, KeyedTable
 from strideflow.workspace import new_run_dir
 
 
@@ -109,3 +109,13 @@ def test_repeated_and_late_lines_complete_each_window_once(spark):
     assert tables.windows.rows().count() == 2
     assert arrive([41], surplus="x") == {}      # the file turns out to be malformed
 
+
+
+def test_a_merged_batch_is_shuffled_once_to_find_its_new_rows(spark):
+    table = KeyedTable(spark, f"{new_run_dir(spark, 'keyed-test')}/rows", ["file_id", "line_no"])
+    batch, stored = (spark.createDataFrame(rows, "file_id long, line_no long").withColumn(FOLDER, table.folder_of())
+                     for rows in ([(1, 1), (1, 2), (1, 2)], [(1, 1)]))
+    fresh = table.new_rows(batch, stored.hint("merge"))
+    # One exchange for the batch and one for the stored keys.
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [(r["file_id"], r["line_no"]) for r in fresh.collect()] == [(1, 2)]
