@@ -191,6 +191,12 @@ class Evaluation:
         self.counts = confusion_counts(self.scored)
         self.specs = specs
 
+    def store_counts(self, path: str) -> None:
+        """Write the count table into a new folder and go on from there, so that the metric
+        tables do not each scan the predictions."""
+        self.counts.write.parquet(path)
+        self.counts = self.counts.sparkSession.read.parquet(path)
+
     def accuracy(self) -> DataFrame:
         return accuracy(self.counts)
 
