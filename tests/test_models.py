@@ -230,3 +230,15 @@ def test_rows_on_straight_parts_of_the_hinge_are_summed_once(monkeypatch):
     monkeypatch.setattr(svm, "_bent_sums", lambda x, *rest: sizes.append(len(x)) or plain(x, *rest))
     np.testing.assert_allclose(svm._hinge_sums(xt, y, thetas, 1e-2), every_row, rtol=1e-9, atol=1e-8)
     assert sizes[0] < 500
+
+
+def test_packed_rows_hold_every_row_and_give_the_sums_of_single_rows(spark):
+    draw = np.random.default_rng(3)
+    x, y = draw.normal(size=(900, 2)), draw.integers(0, 2, 900)
+    rows = svm.training_rows(spark.createDataFrame([(int(c), *map(float, v)) for c, v in zip(y, x)], "label int, a double, b double")
+                             .repartition(3), ["a", "b"], "label", 0)
+    packs = svm.packed_rows(rows, ["a", "b"])
+    assert packs.count() == 3
+    theta = np.array([0.3, -0.2, 0.1])
+    exact = np.maximum(0.0, 1.0 - np.where(y == 0, 1, -1) * (x @ theta[:2] + theta[2])).sum()
+    assert svm.hinge_objectives(packs, [svm.Problem(0, 1)], theta[None, :], C=2.0)[0] == pytest.approx(0.065 + 2 * exact)
